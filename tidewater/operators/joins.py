@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_bounded(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for a broadcast join only when it has at most ``max_rows`` rows.
+
+    The size is checked with a bounded count (it stops reading once the limit
+    is passed); a larger side is returned unmarked so Spark plans a shuffle
+    join, which adaptive execution may still turn into a broadcast at runtime.
+    """
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
