@@ -48,16 +48,32 @@ def featuriser_stages(num_features: int = NUM_FEATURES) -> list:
             HashingTF(inputCol="grams", outputCol="features", numFeatures=num_features)]
 
 
+# The storage form of an ML vector: type 0 is sparse (indices, values), 1 dense.
+_VECTOR_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
+def vector_entries(vector: str, size: int) -> F.Column:
+    """Non-zero entries of an ML vector column as ``map<int,double>``.
+
+    Sparse vectors map their stored indices to values directly (no dense
+    expansion); dense vectors fall back to filtering all ``size`` slots.
+    """
+    stored = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR_STRUCT)["v"]
+    dense = F.map_filter(F.map_from_arrays(F.sequence(F.lit(0), F.lit(size - 1)),
+                                           vector_to_array(vector)), lambda k, v: v != 0)
+    sparse = F.map_filter(F.map_from_arrays(stored["indices"], stored["values"]),
+                          lambda k, v: v != 0)
+    return F.when(stored["type"] == 0, sparse).otherwise(dense)
+
+
 def bucket_counts(texts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """``(status_id, n_grams, bucket_counts map<int,double>)``: hashed bigram
     counts, non-zero buckets only."""
     featurised = PipelineModel(stages=featuriser_stages(num_features)).transform(status_texts(texts))
-    buckets = F.sequence(F.lit(0), F.lit(num_features - 1))
     return featurised.select(
         "status_id",
         F.size("grams").cast("bigint").alias("n_grams"),
-        F.map_filter(F.map_from_arrays(buckets, vector_to_array("features")),
-                     lambda k, v: v != 0).alias("bucket_counts"))
+        vector_entries("features", num_features).alias("bucket_counts"))
 
 
 def fit_text_clusters(texts: DataFrame, k: int = 10, max_iter: int = 40, seed: int = 1,
