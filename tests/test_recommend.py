@@ -85,7 +85,7 @@ def test_factor_table_unique(spark, run):
     assert {r.kind for r in t.select("kind").distinct().collect()} == {"user", "movie"}
 
 
-@pytest.mark.parametrize("first_fetch,growth", [(64, 4), (11, 2)])
+@pytest.mark.parametrize("first_fetch,growth", [(None, 4), (11, 2)])
 def test_top_unseen_matches_brute_force(spark, small_dir, first_fetch, growth):
     corpus = recommend.rating_corpus(spark, small_dir)
     movies = spark.read.parquet(f"{small_dir}/movies.parquet")

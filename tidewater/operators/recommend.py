@@ -116,7 +116,8 @@ def titled_predictions(model: ALSModel, personal: DataFrame, movies: DataFrame)
 
 
 def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 10,
-               first_fetch: int = 64, growth: int = 4) -> DataFrame:
+               first_fetch: int | None = None, growth: int = 4,
+               coverage: float = 0.9) -> DataFrame:
     """For every user, the ``k`` best-scored catalogue films they never rated:
     ``(user_id, rank, movie_id, prediction)``, ties by movie id.
 
@@ -125,19 +126,25 @@ def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 1
     when ``k`` unseen catalogue films are among them and the k-th is scored
     strictly above the lowest fetched score (so no tied film was cut off), or
     when every film was fetched.  Unfinished users (heavy raters) are fetched
-    again with ``fetch * growth`` until all are finished.
+    again with ``fetch * growth`` until all are finished.  The first fetch is
+    ``k`` plus the ``coverage`` quantile of films rated per user, so most users
+    finish in the first round.
     """
     spark = corpus.sparkSession
     ensure_checkpoint_dir(spark)
-    rated = corpus.select("user_id", "movie_id").distinct()
+    rated = corpus.select("user_id", "movie_id").distinct().checkpoint()
     known = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"))
     candidates = movies.select("movie_id").join(known, "movie_id", "left_semi")
     n_films = known.count()
-    pending = corpus.select(F.col("user_id").cast("int").alias("user_id")).distinct().checkpoint()
-    fetch = max(first_fetch, k + 1)
-    finished: list[DataFrame] = []
+    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    if first_fetch is None:
+        quantile = per_user.agg(F.percentile_approx("n", coverage)).collect()[0][0] or 0
+        first_fetch = k + int(quantile)
+    fetch = min(max(first_fetch, k + 1), max(n_films, 1))
+    pending = per_user.select(F.col("user_id").cast("int").alias("user_id"))
     rank_window = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(),
                                                         F.col("movie_id").asc())
+    finished: list[DataFrame] = []
     while True:
         fetched = (model.recommendForUserSubset(pending, fetch)
                    .select(F.col("user_id").cast("bigint").alias("user_id"),
@@ -145,25 +152,25 @@ def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 1
                    .select("user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"),
                            F.col("r.rating").alias("prediction"))
                    .checkpoint())
-        bounds = fetched.groupBy("user_id").agg(F.min("prediction").alias("floor"),
-                                                F.count(F.lit(1)).alias("fetched"))
-        unseen = (fetched.join(rated, ["user_id", "movie_id"], "left_anti")
+        bounds = fetched.groupBy("user_id").agg(F.min("prediction").alias("floor"))
+        ranked = (fetched.join(rated, ["user_id", "movie_id"], "left_anti")
                   .join(candidates, "movie_id", "left_semi")
                   .withColumn("rank", F.row_number().over(rank_window))
                   .where(F.col("rank") <= k))
-        kth = unseen.groupBy("user_id").agg(F.count(F.lit(1)).alias("found"),
+        kth = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("found"),
                                             F.min("prediction").alias("kth"))
-        status = (bounds.join(kth, "user_id", "left")
-                  .withColumn("complete",
-                              (F.lit(fetch) >= F.lit(n_films))
-                              | ((F.coalesce("found", F.lit(0)) >= k) & (F.col("kth") > F.col("floor"))))
-                  .select("user_id", "complete").checkpoint())
-        finished.append(unseen.join(status.where("complete"), "user_id", "left_semi")
+        complete = (F.lit(fetch >= n_films)
+                    | ((F.coalesce("found", F.lit(0)) >= k) & (F.col("kth") > F.col("floor"))))
+        status = bounds.join(kth, "user_id", "left").select("user_id", complete.alias("complete"))
+        annotated = status.join(ranked, "user_id", "left").checkpoint()
+        finished.append(annotated.where(F.col("complete") & F.col("movie_id").isNotNull())
                         .select("user_id", F.col("rank").cast("int").alias("rank"),
-                                "movie_id", "prediction").checkpoint())
-        pending = (status.where(~F.col("complete"))
-                   .select(F.col("user_id").cast("int").alias("user_id")).checkpoint())
-        if fetch >= n_films or pending.limit(1).count() == 0:
+                                "movie_id", "prediction"))
+        if fetch >= n_films:
+            break
+        pending = (annotated.where(~F.col("complete"))
+                   .select(F.col("user_id").cast("int").alias("user_id")).distinct())
+        if pending.limit(1).count() == 0:
             break
         fetch = min(fetch * growth, n_films)
     out = finished[0]
