@@ -15,6 +15,10 @@ CASES = [
     (lines.number_row_stats_report, lines.NUMBER_ROW_STATS_SQL),
     (lines.number_totals_report, lines.NUMBER_TOTALS_SQL),
     (lines.distinct_number_listing, lines.DISTINCT_NUMBERS_SQL),
+    (lines.hero_line_quarantine, lines.HERO_LINE_QUARANTINE_SQL),
+    (lines.hero_parse_count_report, lines.HERO_PARSE_COUNTS_SQL),
+    (lines.number_line_quarantine, lines.NUMBER_LINE_QUARANTINE_SQL),
+    (lines.number_parse_count_report, lines.NUMBER_PARSE_COUNTS_SQL),
 ]
 
 

@@ -96,6 +96,27 @@ HERO_TOTALS_BY_NAME_SQL = _HERO_SQL + (
     "SELECT name, CAST(sum(amount) AS BIGINT) AS total FROM heroes GROUP BY name")
 
 
+def hero_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hero lines that failed to parse, ``(line_no, value)``, for inspection."""
+    return parsed_hero_records(spark, data_dir).quarantine
+
+
+HERO_LINE_QUARANTINE_SQL = _HERO_SQL + """
+SELECT line_no, value FROM hero_lines WHERE line_no NOT IN (SELECT line_no FROM heroes)
+"""
+
+
+def hero_parse_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of valid and invalid hero lines."""
+    return parsed_hero_records(spark, data_dir).counts
+
+
+HERO_PARSE_COUNTS_SQL = _HERO_SQL + """
+SELECT (SELECT count(*) FROM heroes) AS valid,
+       (SELECT count(*) FROM hero_lines) - (SELECT count(*) FROM heroes) AS invalid
+"""
+
+
 def parsed_number_lines(spark: SparkSession, data_dir: str) -> keyed.ParsedLines:
     """Number lines parsed into integer lists, the quarantine and the counts."""
     return numbers.parse_number_lines(_lines(spark, data_dir, "number_lines"))
@@ -116,6 +137,27 @@ v AS (
 PARSE_NUMBER_ROWS_SQL = _NUMBERS_SQL + "SELECT line_no, numbers FROM v"
 
 
+def number_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number lines that failed to parse, ``(line_no, value)``, for inspection."""
+    return parsed_number_lines(spark, data_dir).quarantine
+
+
+NUMBER_LINE_QUARANTINE_SQL = _NUMBERS_SQL + """
+SELECT line_no, value FROM number_lines WHERE line_no NOT IN (SELECT line_no FROM v)
+"""
+
+
+def number_parse_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of valid and invalid number lines."""
+    return parsed_number_lines(spark, data_dir).counts
+
+
+NUMBER_PARSE_COUNTS_SQL = _NUMBERS_SQL + """
+SELECT (SELECT count(*) FROM v) AS valid,
+       (SELECT count(*) FROM number_lines) - (SELECT count(*) FROM v) AS invalid
+"""
+
+
 def number_row_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-line sum, sum of multiples of five, max, min and distinct values."""
     return numbers.row_stats(number_row_listing(spark, data_dir))
