@@ -188,3 +188,18 @@ def test_majority_language_purity(spark, trained):
     with_lang = {r.cluster: r for r in rows if r.share is not None}
     purity = sum(r.size * r.share for r in with_lang.values()) / sum(r.size for r in with_lang.values())
     assert purity > top_share
+
+
+def test_replayed_and_half_written_batches_are_not_doubled(spark, tmp_path):
+    archive = str(tmp_path / "archive")
+    batch = spark.createDataFrame(_status_rows(0, 3), STATUSES)
+    # an attempt that wrote its documents but died before committing
+    batch.select(F.lit("{}").alias("value")).write.text(f"{archive}/batch_id=0/attempt=acrashed")
+    archiver = arc._Archiver(archive, target=None, files_per_batch=1)
+    archiver(batch, 0)
+    archiver(batch, 0)  # the same batch replayed after a restart
+    archiver(spark.createDataFrame(_status_rows(10, 2), STATUSES), 1)
+    got = arc.read_archive(spark, archive).collect()
+    assert sorted((r.batch_id, json.loads(r.value)["status_id"]) for r in got) == [
+        (0, 0), (0, 1), (0, 2), (1, 10), (1, 11)]
+    assert arc.committed_batches(spark, archive).count() == 2

@@ -105,4 +105,5 @@ def holdout_accuracy(scored: DataFrame) -> DataFrame:
 
 
 def save_model(model: LogisticRegressionModel | PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Save to a new folder (an existing folder is an error, never replaced)."""
+    model.write().save(path)

@@ -90,7 +90,7 @@ def train_text_cluster_model(spark: SparkSession, data_dir: str) -> str:
     texts = arc.read_archive_records(spark, archive, STATUSES)
     model = tc.fit_text_clusters(texts, CLUSTERS, MAX_ITER, MODEL_SEED)
     path = f"{work}/model"
-    model.write().overwrite().save(path)
+    model.write().save(path)
     _saved_models[(shared_root(spark), os.path.abspath(data_dir))] = path
     return path
 

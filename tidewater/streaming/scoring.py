@@ -3,11 +3,13 @@
 The model is loaded once by the caller and applied to the streaming
 DataFrame; featurising and nearest-centre assignment run per micro-batch in
 the JVM.  Results go to a Parquet file sink (exactly-once through its commit
-log) or, for previews, to one overwritten folder per batch.
+log) or, for previews, to one new folder per batch attempt.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,22 +53,26 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 
 
 class _Preview:
+    """Writes each batch's first rows as one file in a new attempt folder; a
+    replayed batch writes the same rows again, and readers keep one attempt."""
+
     def __init__(self, out: str, n: int, order: tuple[str, ...]):
         self.out, self.n, self.order = out, n, order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         first = (batch.orderBy(*self.order).limit(self.n)
-                 .withColumn("row", F.row_number().over(Window.orderBy(*self.order)))
-                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        first.coalesce(1).write.mode("overwrite").parquet(f"{self.out}/part_batch_id={batch_id}")
+                 .withColumn("row", F.row_number().over(Window.orderBy(*self.order))))
+        attempt = "a" + uuid.uuid4().hex
+        (first.coalesce(1).write.mode("errorifexists")
+         .parquet(f"{self.out}/batch_id={batch_id}/attempt={attempt}"))
 
 
 def preview_stream(stream: DataFrame, model: PipelineModel, out: str, checkpoint: str,
                    n: int = 10, order: tuple[str, ...] = ("created_at", "status_id"),
                    processing_time: str | None = None,
                    timeout: float | None = None) -> StreamingQuery:
-    """Keep the first ``n`` scored records of every micro-batch (in ``order``),
-    one overwritten folder per batch so a replayed batch is not doubled."""
+    """Keep the first ``n`` scored records of every micro-batch (in ``order``);
+    a replayed batch is not doubled because readers keep one attempt per batch."""
     scored = scored_stream(stream, model, keep=("created_at",))
     writer = (scored.writeStream.foreachBatch(_Preview(out, n, order))
               .option("checkpointLocation", checkpoint))
@@ -74,7 +80,12 @@ def preview_stream(stream: DataFrame, model: PipelineModel, out: str, checkpoint
 
 
 def read_preview(spark: SparkSession, out: str) -> DataFrame:
-    """``(batch_id, row, status_id, created_at, text, cluster)`` of every previewed batch."""
-    return (spark.read.parquet(out)
+    """``(batch_id, row, status_id, created_at, text, cluster)`` of every previewed
+    batch, one attempt per batch."""
+    rows = (spark.read.parquet(out)
+            .withColumn("batch_id", F.col("batch_id").cast("bigint"))
+            .withColumn("attempt", F.col("attempt").cast("string")))
+    first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return (rows.join(first, ["batch_id", "attempt"], "left_semi")
             .select("batch_id", F.col("row").cast("int").alias("row"), "status_id",
                     "created_at", "text", "cluster"))
