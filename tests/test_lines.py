@@ -73,3 +73,23 @@ def test_hero_records(spark):
     assert ids == {("1", 1), ("112", 3), ("12", 1), ("9", 1), ("012", 1)}
     names = {tuple(r) for r in keyed.sum_by_name(parsed.valid).collect()}
     assert names == {("Iron Man", 23), ("Thor", 79), ("w", 4), ("Loki", -2)}
+
+
+def test_raw_text_files_parse_without_line_numbers(spark, tmp_path):
+    from tidewater.sources import read_text_lines
+    path = tmp_path / "heroes.txt"
+    # made-up keyed records in the raw delivery format
+    path.write_text("1;Iron Man;5\n112;Thor;40\n12;Iron Man;18\nbad line\n")
+    parsed = keyed.parse_keyed_records(read_text_lines(spark, str(path)), line_col=None)
+    assert {tuple(r) for r in keyed.sum_by_name(parsed.valid).collect()} == {("Iron Man", 23), ("Thor", 40)}
+    assert [r.value for r in parsed.quarantine.collect()] == ["bad line"]
+    nums = tmp_path / "numbers.txt"
+    nums.write_text("1 2 3 4 5\n6 7 8 9 10\n1 4 6 7 8 9\n")
+    rows = numbers.parse_number_lines(read_text_lines(spark, str(nums)), line_col=None).valid
+    assert tuple(numbers.totals(rows).collect()[0]) == (90, 15, 10, 1)
+    assert sorted(r.value for r in numbers.distinct_values(rows).collect()) == list(range(1, 11))
+
+
+def test_catalog_lists_every_job():
+    from tidewater.plans.catalog import JOBS
+    assert len(JOBS) == len(set(JOBS.values())) == 66

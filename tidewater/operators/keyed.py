@@ -26,25 +26,31 @@ def _counts(flagged: DataFrame) -> DataFrame:
                        F.count_if(~F.col("_ok")).alias("invalid"))
 
 
-def parse_keyed_records(lines: DataFrame, sep: str = ";", line_col: str = "line_no",
+def _keys(line_col: str | None) -> list[str]:
+    return [line_col] if line_col else []
+
+
+def parse_keyed_records(lines: DataFrame, sep: str = ";", line_col: str | None = "line_no",
                         text_col: str = "value") -> ParsedLines:
     """Split ``id;name;amount`` lines into typed rows.
 
     A line is valid when it has at least three fields and the third is '-'?
     digits fitting 64 bits with no spaces; fields after the third are ignored.
     ``id`` stays a string ('012' and '12' differ) and nothing is trimmed.
+    ``line_col=None`` parses raw text files read without line numbers.
     """
     parts = F.split(F.col(text_col), sep, -1)
     amount = F.get(parts, 2)
+    keys = _keys(line_col)
     flagged = lines.select(
-        line_col, text_col,
+        *keys, text_col,
         F.get(parts, 0).alias("id"), F.get(parts, 1).alias("name"),
         amount.try_cast("bigint").alias("amount"),
         (F.coalesce(F.size(parts) >= 3, F.lit(False))
          & F.coalesce(is_strict_integer(amount), F.lit(False))).alias("_ok"),
     )
-    valid = flagged.where("_ok").select(line_col, "id", "name", "amount")
-    quarantine = flagged.where(~F.col("_ok")).select(line_col, text_col)
+    valid = flagged.where("_ok").select(*keys, "id", "name", "amount")
+    quarantine = flagged.where(~F.col("_ok")).select(*keys, text_col)
     return ParsedLines(valid, quarantine, _counts(flagged))
 
 

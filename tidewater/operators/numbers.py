@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import numbers as fn
 from tidewater.functions.text import space_tokens
-from tidewater.operators.keyed import ParsedLines, _counts
+from tidewater.operators.keyed import ParsedLines, _counts, _keys
 
 
-def parse_number_lines(lines: DataFrame, line_col: str = "line_no",
+def parse_number_lines(lines: DataFrame, line_col: str | None = "line_no",
                        text_col: str = "value") -> ParsedLines:
     """Parse space-separated integer lines into ``(line_no, numbers array<bigint>)``.
 
@@ -20,22 +20,23 @@ def parse_number_lines(lines: DataFrame, line_col: str = "line_no",
     valid empty list.  Invalid and null lines go to the quarantine.
     """
     tokens = space_tokens(text_col)
+    keys = _keys(line_col)
     flagged = lines.select(
-        line_col, text_col,
+        *keys, text_col,
         F.transform(tokens, lambda t: t.try_cast("bigint")).alias("numbers"),
         F.coalesce(fn.all_strict_integers(tokens), F.lit(False)).alias("_ok"),
     )
-    valid = flagged.where("_ok").select(line_col, "numbers")
-    quarantine = flagged.where(~F.col("_ok")).select(line_col, text_col)
+    valid = flagged.where("_ok").select(*keys, "numbers")
+    quarantine = flagged.where(~F.col("_ok")).select(*keys, text_col)
     return ParsedLines(valid, quarantine, _counts(flagged))
 
 
-def row_stats(rows: DataFrame, divisor: int = 5, line_col: str = "line_no") -> DataFrame:
+def row_stats(rows: DataFrame, divisor: int = 5, line_col: str | None = "line_no") -> DataFrame:
     """Per-list sum, sum of multiples of ``divisor``, max, min and distinct values,
     all computed in one projection (one scan serves all five)."""
     nums = F.col("numbers")
     return rows.select(
-        line_col,
+        *_keys(line_col),
         fn.list_sum(nums).alias("row_sum"),
         fn.list_sum_multiples(nums, divisor).alias("row_sum_multiples"),
         fn.list_max(nums).alias("row_max"),
@@ -50,7 +51,7 @@ def totals(rows: DataFrame, divisor: int = 5) -> DataFrame:
     Each list is reduced in place first, so the global aggregate sees one row
     per line instead of one per number.
     """
-    per_row = row_stats(rows, divisor)
+    per_row = row_stats(rows, divisor, line_col=None)
     return per_row.agg(
         F.coalesce(F.sum("row_sum"), F.lit(0).cast("bigint")).alias("total"),
         F.coalesce(F.sum("row_sum_multiples"), F.lit(0).cast("bigint")).alias("total_multiples"),
