@@ -63,3 +63,10 @@ def test_descriptions_minimum_or_code(spark):
     report = {(tuple(r.antecedent), r.consequent, r.antecedent_label, r.consequent_label)
               for r in mb.describe_rules(mb.association_rules(mining, 0.4), lines).collect()}
     assert report == {(("a",), "b", "[m]", "[b]"), (("b",), "a", "[b]", "[m]")}
+
+
+def test_basket_width_limit_raises(spark):
+    lines = _lines(spark, {"1": "abcd", "2": "ab"})
+    with pytest.raises(ValueError):
+        mb.mine_itemsets(spark, mb.build_baskets(lines), 0.5, max_basket_size=3)
+    assert mb.mine_itemsets(spark, mb.build_baskets(lines), 0.5, max_basket_size=4).baskets == 2

@@ -58,17 +58,22 @@ class BasketMining:
 
 
 def mine_itemsets(spark: SparkSession, baskets: DataFrame, min_support: float = 0.02,
-                  partitions: int | None = None) -> BasketMining:
+                  partitions: int | None = None,
+                  max_basket_size: int | None = None) -> BasketMining:
     """Every item set (any size) contained in at least ``ceil(min_support * N)``
     baskets, with items sorted ascending.
 
-    The result is checkpointed, so later rule and label steps reuse it
-    instead of mining again.
+    The number of itemsets can grow exponentially with basket width; with
+    ``max_basket_size`` set, a wider basket is an error rather than silently
+    truncated (truncation would change every support).  The result is
+    checkpointed, so later rule and label steps reuse it instead of mining again.
     """
     ensure_checkpoint_dir(spark)
     items = baskets.select("items").persist()
     try:
-        n = items.count()
+        n, widest = items.agg(F.count(F.lit(1)), F.max(F.size("items"))).collect()[0]
+        if max_basket_size is not None and (widest or 0) > max_basket_size:
+            raise ValueError(f"a basket holds {widest} items, more than {max_basket_size}")
         fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
         if partitions:
             fp.setNumPartitions(partitions)
