@@ -1,10 +1,8 @@
 """Property tests: column expressions against plain-Python statements of the
 same rules, on generated lines that include the awkward cases."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import all_strict_integers
 from tidewater.functions.text import char_bigrams, space_tokens

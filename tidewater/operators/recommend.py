@@ -9,6 +9,7 @@ always lands on the same side (no train/test leakage through duplicates).
 from __future__ import annotations
 
 from collections.abc import Sequence
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
