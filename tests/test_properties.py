@@ -82,3 +82,46 @@ def test_all_strict_integers_rejects_overflow_and_signs(spark):
                                 (["-0"],), ([],), ([""],)], "t array<string>")
     got = [r.ok for r in df.select(all_strict_integers("t").alias("ok")).collect()]
     assert got == [True, False, False, True, True, False]
+
+
+def _is_tag_char(ch):
+    import unicodedata
+    return ch == "_" or unicodedata.category(ch).startswith("L") or unicodedata.category(ch) == "Nd"
+
+
+def _is_handle_char(ch):
+    return ch == "_" or ("a" <= ch <= "z") or ("A" <= ch <= "Z") or ("0" <= ch <= "9")
+
+
+def py_marked(text, mark, inside):
+    """Scan code point by code point: ``mark`` not preceded by an ``inside``
+    character, then the longest run of ``inside`` characters (at least one)."""
+    out, i = [], 0
+    while i < len(text):
+        if text[i] == mark and (i == 0 or not inside(text[i - 1])):
+            j = i + 1
+            while j < len(text) and inside(text[j]):
+                j += 1
+            if j > i + 1:
+                out.append(text[i + 1:j].lower())
+            i = j if j > i + 1 else i + 1
+        else:
+            i += 1
+    return out
+
+
+BODY_CHARS = st.sampled_from(["#", "@", "a", "Z", "_", "1", " ", ".", "é", "Ж", "か", "𝐀", "٣", "²",
+                              "́", "😀", "C", "x"])
+BODIES = st.lists(st.lists(BODY_CHARS, max_size=14).map("".join), min_size=1, max_size=30)
+
+
+@SETTINGS
+@given(BODIES)
+def test_hashtags_and_mentions_match_a_scanner(spark, bodies):
+    from tidewater.functions.text import hashtags, mentions
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "id bigint, body string")
+    got = {r.id: (r.t, r.m) for r in df.select("id", hashtags("body").alias("t"),
+                                                mentions("body").alias("m")).collect()}
+    want = {i: (py_marked(b, "#", _is_tag_char), py_marked(b, "@", _is_handle_char))
+            for i, b in enumerate(bodies)}
+    assert got == want
