@@ -197,7 +197,8 @@ def test_replayed_and_half_written_batches_are_not_doubled(spark, tmp_path):
     batch.select(F.lit("{}").alias("value")).write.text(f"{archive}/batch_id=0/attempt=acrashed")
     archiver = arc._Archiver(archive, target=None, files_per_batch=1)
     archiver(batch, 0)
-    archiver(batch, 0)  # the same batch replayed after a restart
+    archiver(batch, 0)  # the same batch handed over twice
+    arc._Archiver(archive, target=None, files_per_batch=1)(batch, 0)  # replayed after a restart
     archiver(spark.createDataFrame(_status_rows(10, 2), STATUSES), 1)
     got = arc.read_archive(spark, archive).collect()
     assert sorted((r.batch_id, json.loads(r.value)["status_id"]) for r in got) == [
