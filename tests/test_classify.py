@@ -88,3 +88,10 @@ def test_confusion_and_accuracy(spark, run):
 def test_coefficients_have_nine_rows(spark, run):
     names = [r.name for r in run.coefficients(spark).collect()]
     assert names == list(PATIENT_FEATURES) + ["intercept"]
+
+
+def test_classifier_report_shares_one_fit(spark, data_root):
+    rep = classify.classifier_report(spark, f"{data_root}/sf0.01")
+    assert rep.coefficients.count() == 9
+    total = rep.holdout.collect()[0].total
+    assert sum(r.n for r in rep.confusion.collect()) == total == rep.predictions.count()

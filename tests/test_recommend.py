@@ -132,3 +132,12 @@ def test_ids_beyond_32_bits_fail(spark):
     corpus = spark.createDataFrame([(2**40, 1, 3.0, 0)], "user_id bigint, movie_id bigint, rating float, ts bigint")
     with pytest.raises(Exception):
         rc.fit_ratings_model(corpus)
+
+
+def test_recommendation_report_bundle(spark, data_root):
+    rep = recommend.recommendation_report(spark, f"{data_root}/sf0.01")
+    prof = rep.profile.collect()[0]
+    assert prof.num_ratings > 0 and prof.num_users > 0 and prof.num_movies > 0
+    r = rep.rmse.collect()[0]
+    assert r.scored > 0 and math.isfinite(r.rmse)
+    assert rep.personal.count() <= 12

@@ -6,6 +6,8 @@ kept as is.  The split is 60/40 by a seeded hash of ``patient_id``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,25 @@ def patient_classifier(spark: SparkSession, data_dir: str) -> cl.ClassifierRun:
                                "diabet", (0.6, 0.4), SEED, 100, 0.3, 0.5)
 
 
+@dataclass
+class ClassifierReport:
+    """All outputs of one classifier fit: coefficients and intercept, hold-out
+    predictions, confusion counts and correct/total."""
+
+    coefficients: DataFrame
+    predictions: DataFrame
+    confusion: DataFrame
+    holdout: DataFrame
+
+
+def classifier_report(spark: SparkSession, data_dir: str) -> ClassifierReport:
+    """Fit once and derive every classifier report from that fit."""
+    run = patient_classifier(spark, data_dir)
+    return ClassifierReport(run.coefficients(spark), run.scored_test,
+                            cl.confusion_counts(run.scored_test),
+                            cl.holdout_accuracy(run.scored_test))
+
+
 def patient_feature_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's eight measurements as one ordered feature array."""
     return cl.feature_arrays(_patients(spark, data_dir), "patient_id", PATIENT_FEATURES)

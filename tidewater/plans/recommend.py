@@ -57,6 +57,31 @@ def rating_run(spark: SparkSession, data_dir: str, max_iter: int = MAX_ITER,
     return RatingRun(split, rc.fit_ratings_model(train, RANK, max_iter, reg_param, MODEL_SEED))
 
 
+@dataclass
+class RecommendationReport:
+    """All outputs of one modelling run, sharing one fitted model: the corpus
+    profile, the hold-out RMSE with scored/unscorable counts, and the person's
+    titled predictions."""
+
+    profile: DataFrame
+    rmse: DataFrame
+    personal: DataFrame
+    model: ALSModel
+
+
+def recommendation_report(spark: SparkSession, data_dir: str) -> RecommendationReport:
+    """Profile the corpus, fit once on the training half, and report RMSE and
+    the person's titled predictions from that one model."""
+    run = rating_run(spark, data_dir)
+    return RecommendationReport(
+        profile=rc.corpus_profile(_ratings(spark, data_dir), _movies(spark, data_dir)),
+        rmse=rc.rmse_report(rc.predict(run.model, run.test)),
+        personal=rc.titled_predictions(run.model, _personal(spark, data_dir),
+                                       _movies(spark, data_dir)),
+        model=run.model,
+    )
+
+
 def rating_corpus_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ratings, distinct raters and catalogue size, before modelling."""
     return rc.corpus_profile(_ratings(spark, data_dir), _movies(spark, data_dir))
@@ -99,8 +124,7 @@ def held_out_prediction_listing(spark: SparkSession, data_dir: str) -> DataFrame
 
 def personal_recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The person's own rated films with titles, own rating and prediction."""
-    run = rating_run(spark, data_dir)
-    return rc.titled_predictions(run.model, _personal(spark, data_dir), _movies(spark, data_dir))
+    return recommendation_report(spark, data_dir).personal
 
 
 def rating_factor_listing(spark: SparkSession, data_dir: str) -> DataFrame:
