@@ -52,6 +52,7 @@ def test_inferred_csv_types(spark, small_dir, tmp_path):
     assert dict(back.dtypes) == dict(patients.dtypes)
     declared = sources.read_patients_csv(spark, out)
     _same(declared.drop("patient_id"), patients)
+    assert declared.select("patient_id").distinct().count() == patients.distinct().count()
 
 
 def test_json_posts_round_trip(spark, small_dir, tmp_path):

@@ -54,12 +54,13 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated labelled patient rows with a header, declared types.
 
-    The file carries no patient id, so ``patient_id`` is left null here; give
-    rows a stable key of your own before a keyed split.
+    The file carries no patient id, so ``patient_id`` is a hash of the row's
+    fields: stable across runs and partitionings, which is what a keyed split
+    needs (identical rows share a key and so land in the same part).
     """
     body = T.StructType([f for f in schemas.PATIENTS.fields if f.name != "patient_id"])
-    return (spark.read.csv(path, header=True, schema=body)
-            .withColumn("patient_id", F.lit(None).cast("bigint")))
+    rows = spark.read.csv(path, header=True, schema=body)
+    return rows.select(F.xxhash64(*body.fieldNames()).alias("patient_id"), *body.fieldNames())
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None,
