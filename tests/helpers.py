@@ -22,7 +22,9 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def norm(value, digits: int = 6):
+def norm(value, digits: int = 6, dict_as_struct: bool = False):
+    """A comparable form of one result value.  Spark returns structs as rows
+    and maps as dicts; DuckDB returns structs as dicts (``dict_as_struct``)."""
     if value is None:
         return None
     if isinstance(value, bool):
@@ -36,10 +38,12 @@ def norm(value, digits: int = 6):
             return float(int(value))
         return float(f"{value:.{digits}g}")
     if isinstance(value, int):
-        return float(value) if False else value
+        return value
     if isinstance(value, (list, tuple)):
-        return tuple(norm(v, digits) for v in value)
+        return tuple(norm(v, digits, dict_as_struct) for v in value)
     if isinstance(value, dict):
+        if dict_as_struct:
+            return tuple(norm(v, digits, dict_as_struct) for v in value.values())
         return tuple(sorted((norm(k, digits), norm(v, digits)) for k, v in value.items()))
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None).isoformat()
@@ -53,7 +57,8 @@ def rows_of_spark(df, digits: int = 6) -> list[tuple]:
 
 
 def rows_of_duck(con, sql: str, digits: int = 6) -> list[tuple]:
-    return [tuple(norm(v, digits) for v in row) for row in con.execute(sql).fetchall()]
+    return [tuple(norm(v, digits, dict_as_struct=True) for v in row)
+            for row in con.execute(sql).fetchall()]
 
 
 def assert_same_rows(spark_rows: list[tuple], duck_rows: list[tuple], allow_empty: bool = False):
