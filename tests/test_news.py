@@ -10,6 +10,7 @@ CASES = [
     (news.russian_and_american_events, news.EVENTS_BY_ACTOR_CODE_SQL),
     (news.top_civilian_actors_report, news.TOP_CIVILIAN_ACTORS_SQL),
     (news.top_event_types_per_actor_report, news.TOP_EVENT_TYPES_BY_ACTOR_SQL),
+    (news.top_civilian_actors_by_sql, news.TOP_CIVILIAN_ACTORS_SQL),
 ]
 
 

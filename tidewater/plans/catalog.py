@@ -15,6 +15,7 @@ JOBS: dict[str, Job] = {
     "describe_events": news.described_events,
     "events_by_actor_code": news.russian_and_american_events,
     "top_civilian_actors": news.top_civilian_actors_report,
+    "top_civilian_actors_sql": news.top_civilian_actors_by_sql,
     "top_event_types_by_actor": news.top_event_types_per_actor_report,
     "news_event_preview": news.news_event_preview_report,
     "post_schema": posts.post_schema_report,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import events as ev
+from tidewater.operators.views import sql_over_view
 from tidewater.sources.tables import read_table
 
 
@@ -71,6 +72,25 @@ LIMIT 10
 """
 
 
+# The same ranking in SQL over a temporary view; values arrive as named
+# parameters, never spliced into the statement.
+TOP_ACTORS_VIEW_SQL = """
+SELECT actor_name AS actor, count(actor_name) AS number
+FROM news_events_view WHERE actor_code = :actor_code
+GROUP BY actor_name
+ORDER BY number DESC, actor ASC NULLS LAST
+LIMIT :k
+"""
+
+
+def top_civilian_actors_by_sql(spark: SparkSession, data_dir: str, actor_code: str = "CVL",
+                               k: int = 10) -> DataFrame:
+    """Ten most mentioned civilian actor names, written as parameterised SQL
+    over a temporary view of the events."""
+    return sql_over_view(_events(spark, data_dir), "news_events_view", TOP_ACTORS_VIEW_SQL,
+                         actor_code=actor_code, k=k)
+
+
 def top_event_types_per_actor_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For RUS and USA, the ten most frequent described event types each."""
     return ev.top_event_types_by_actor(_events(spark, data_dir), _codes(spark, data_dir),
