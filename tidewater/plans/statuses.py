@@ -96,11 +96,15 @@ def train_text_cluster_model(spark: SparkSession, data_dir: str) -> str:
 
 
 def saved_text_cluster_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Load the model a training run saved for this data, training one if none was."""
+    """Load the model a training run saved for this data, training one if none
+    was saved (or the saved folder can no longer be read)."""
     path = _saved_models.get((shared_root(spark), os.path.abspath(data_dir)))
-    if path is None:
-        path = train_text_cluster_model(spark, data_dir)
-    return PipelineModel.load(path)
+    if path is not None:
+        try:
+            return PipelineModel.load(path)
+        except Exception:
+            _saved_models.pop((shared_root(spark), os.path.abspath(data_dir)), None)
+    return PipelineModel.load(train_text_cluster_model(spark, data_dir))
 
 
 def train_text_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
