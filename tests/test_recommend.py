@@ -85,8 +85,10 @@ def test_factor_table_unique(spark, run):
     assert {r.kind for r in t.select("kind").distinct().collect()} == {"user", "movie"}
 
 
-@pytest.mark.parametrize("first_fetch,growth", [(None, 4), (11, 2)])
-def test_top_unseen_matches_brute_force(spark, small_dir, first_fetch, growth):
+@pytest.mark.parametrize("sf,first_fetch,growth", [("sf0.001", None, 4), ("sf0.001", 11, 2),
+                                                   ("sf0.01", None, 4)])
+def test_top_unseen_matches_brute_force(spark, data_root, sf, first_fetch, growth):
+    small_dir = f"{data_root}/{sf}"
     corpus = recommend.rating_corpus(spark, small_dir)
     movies = spark.read.parquet(f"{small_dir}/movies.parquet")
     model = rc.fit_ratings_model(corpus)
@@ -108,7 +110,10 @@ def test_top_unseen_matches_brute_force(spark, small_dir, first_fetch, growth):
         assert r.movie_id not in rated[r.user_id]
     assert set(by_user) == set(want)
     for u in want:
-        assert by_user[u] == want[u] or sorted(by_user[u]) == sorted(want[u])
+        if by_user[u] != want[u]:
+            # only float near-ties may order differently between the two dot products
+            scores = {m: float(users[u] @ films[m]) for m in set(by_user[u]) | set(want[u])}
+            assert [round(scores[m], 4) for m in by_user[u]] == [round(scores[m], 4) for m in want[u]]
 
 
 def test_top_unseen_when_user_rated_nearly_everything(spark):
