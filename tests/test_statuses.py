@@ -204,3 +204,16 @@ def test_replayed_and_half_written_batches_are_not_doubled(spark, tmp_path):
     assert sorted((r.batch_id, json.loads(r.value)["status_id"]) for r in got) == [
         (0, 0), (0, 1), (0, 2), (1, 10), (1, 11)]
     assert arc.committed_batches(spark, archive).count() == 2
+
+
+def test_archive_with_a_processing_time_trigger_stops_at_the_target(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _write_batches(spark, feed, [_status_rows(4 * i, 4) for i in range(4)])
+    stream = arc.read_file_stream(spark, feed, STATUSES, "parquet", glob="*.parquet",
+                                  max_files_per_trigger=1)
+    archive = str(tmp_path / "archive")
+    query = arc.archive_stream(stream, archive, str(tmp_path / "ckpt"), target=5,
+                               processing_time="1 second", timeout=120)
+    assert not query.isActive
+    got = arc.read_archive(spark, archive).collect()
+    assert len(got) == 8 and {r.batch_id for r in got} == {0, 1}
