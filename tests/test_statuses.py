@@ -65,6 +65,7 @@ def _write_batches(spark, folder, batches):
 
 
 def _status_rows(start, n):
+    """Made-up status records for stream tests."""
     import datetime as dt
     t = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
     return [(start + j, t, 1, "someone", "en", f"text {start + j}") for j in range(n)]
