@@ -218,3 +218,12 @@ def test_archive_with_a_processing_time_trigger_stops_at_the_target(spark, tmp_p
     assert not query.isActive
     got = arc.read_archive(spark, archive).collect()
     assert len(got) == 8 and {r.batch_id for r in got} == {0, 1}
+
+
+def test_console_preview_runs(spark, trained, tmp_path, capfd):
+    d, path = trained
+    model = PipelineModel.load(path)
+    stream = arc.read_file_stream(spark, d, STATUSES, "parquet", glob="statuses.parquet")
+    query = scoring.console_preview(stream, model, n=3, processing_time=None)
+    query.awaitTermination(120)
+    assert query.exception() is None

@@ -79,6 +79,17 @@ def preview_stream(stream: DataFrame, model: PipelineModel, out: str, checkpoint
     return _run(writer, processing_time, timeout)
 
 
+def console_preview(stream: DataFrame, model: PipelineModel, n: int = 10,
+                    processing_time: str | None = "5 seconds") -> StreamingQuery:
+    """Print the first ``n`` scored records of every micro-batch to the console
+    (for watching a live feed; nothing is stored).  Returns the running query."""
+    writer = (scored_stream(stream, model, keep=("created_at",)).writeStream.format("console")
+              .option("numRows", str(n)).option("truncate", "false"))
+    writer = (writer.trigger(processingTime=processing_time) if processing_time
+              else writer.trigger(availableNow=True))
+    return writer.start()
+
+
 def read_preview(spark: SparkSession, out: str) -> DataFrame:
     """``(batch_id, row, status_id, created_at, text, cluster)`` of every previewed
     batch, one attempt per batch."""
