@@ -14,6 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.operators.split import hash_split
 from tidewater.session import ensure_checkpoint_dir
 
@@ -146,6 +147,7 @@ def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 1
     rank_window = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(),
                                                         F.col("movie_id").asc())
     finished: list[DataFrame] = []
+    rated_pending = rated
     while True:
         fetched = (model.recommendForUserSubset(pending, fetch)
                    .select(F.col("user_id").cast("bigint").alias("user_id"),
@@ -154,7 +156,7 @@ def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 1
                            F.col("r.rating").alias("prediction"))
                    .checkpoint())
         bounds = fetched.groupBy("user_id").agg(F.min("prediction").alias("floor"))
-        ranked = (fetched.join(rated, ["user_id", "movie_id"], "left_anti")
+        ranked = (fetched.join(rated_pending, ["user_id", "movie_id"], "left_anti")
                   .join(candidates, "movie_id", "left_semi")
                   .withColumn("rank", F.row_number().over(rank_window))
                   .where(F.col("rank") <= k))
@@ -173,6 +175,9 @@ def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 1
                    .select(F.col("user_id").cast("int").alias("user_id")).distinct())
         if pending.limit(1).count() == 0:
             break
+        # later rounds only need the rated pairs of the (few) unfinished users
+        rated_pending = rated.join(broadcast_if_bounded(pending.select(
+            F.col("user_id").cast("bigint").alias("user_id"))), "user_id", "left_semi")
         fetch = min(fetch * growth, n_films)
     out = finished[0]
     for part in finished[1:]:
