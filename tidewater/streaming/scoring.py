@@ -20,7 +20,10 @@ def _run(writer, processing_time: str | None, timeout: float | None) -> Streamin
     writer = (writer.trigger(processingTime=processing_time) if processing_time
               else writer.trigger(availableNow=True))
     query = writer.start()
-    query.awaitTermination(timeout) if timeout else query.awaitTermination()
+    if timeout:
+        query.awaitTermination(timeout)
+    else:
+        query.awaitTermination()
     if query.isActive:
         query.stop()
     if query.exception() is not None:
