@@ -62,7 +62,9 @@ class ClassifierRun:
         rows = [(name, float(v)) for name, v in
                 zip(self.feature_cols, self.model.coefficients.toArray(), strict=True)]
         rows.append(("intercept", float(self.model.intercept)))
-        return spark.createDataFrame(rows, "name string, value double")
+        entries = [F.struct(F.lit(name).alias("name"), F.lit(value).cast("double").alias("value"))
+                   for name, value in rows]
+        return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 def train_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], label_source: str,

@@ -35,8 +35,10 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]
 
 
 def schema_table(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """The schema of ``df`` as rows ``(path, type)``."""
-    return spark.createDataFrame(schema_paths(df.schema), "path string, type string")
+    """The schema of ``df`` as rows ``(path, type)``, built in the JVM."""
+    entries = [F.struct(F.lit(path).alias("path"), F.lit(dtype).alias("type"))
+               for path, dtype in schema_paths(df.schema)]
+    return spark.range(1).select(F.inline(F.array(*entries)))
 
 
 def post_bodies(posts: DataFrame) -> DataFrame:
