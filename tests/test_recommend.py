@@ -146,3 +146,8 @@ def test_recommendation_report_bundle(spark, data_root):
     r = rep.rmse.collect()[0]
     assert r.scored > 0 and math.isfinite(r.rmse)
     assert rep.personal.count() <= 12
+
+
+def test_prediction_keeps_64_bit_ids(spark, run):
+    types = dict(rc.predict(run.model, run.test).dtypes)
+    assert types["user_id"] == "bigint" and types["movie_id"] == "bigint"

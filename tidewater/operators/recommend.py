@@ -77,8 +77,13 @@ def fit_ratings_model(train: DataFrame, rank: int = 10, max_iter: int = 3,
 
 
 def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
-    """``pairs`` plus ``prediction`` (float, NaN when the pair cannot be scored)."""
-    return model.transform(pairs)
+    """``pairs`` plus ``prediction`` (float, NaN when the pair cannot be scored).
+
+    The solver works on 32-bit ids; the ids are returned as 64-bit, like the input.
+    """
+    scored = model.transform(pairs)
+    return scored.select(*[F.col(c).cast("bigint").alias(c) if c in ("user_id", "movie_id")
+                           else F.col(c) for c in scored.columns])
 
 
 def rmse_report(scored: DataFrame) -> DataFrame:
