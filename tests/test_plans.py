@@ -73,3 +73,10 @@ def test_baskets_deduplicate_before_the_shuffle(spark, d):
     plan = _plan(baskets.invoice_basket_listing(spark, d))
     assert _partial_before_exchange(plan, "partial_collect_set")
     assert "ReadSchema: struct<invoice_no:string,stock_code:string>" in plan
+
+
+@pytest.mark.parametrize("job", [news.top_civilian_actors_report, posts.top_post_languages_report,
+                                 posts.top_devices_report, news.news_event_preview_report])
+def test_rankings_are_top_k_not_full_sorts(spark, d, job):
+    plan = _plan(job(spark, d))
+    assert "TakeOrderedAndProject" in plan and "Sort " not in plan.split("\n\n")[0]
