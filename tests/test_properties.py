@@ -46,7 +46,7 @@ ALPHABET = st.sampled_from([" ", " ", "a", "B", "-", "0", "5", "9", ".", "x", "\
 LINES = st.lists(st.one_of(st.none(), st.lists(ALPHABET, max_size=12).map("".join)),
                  min_size=1, max_size=40)
 
-SETTINGS = settings(max_examples=15, deadline=None,
+SETTINGS = settings(max_examples=40, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
 
@@ -125,3 +125,10 @@ def test_hashtags_and_mentions_match_a_scanner(spark, bodies):
     want = {i: (py_marked(b, "#", _is_tag_char), py_marked(b, "@", _is_handle_char))
             for i, b in enumerate(bodies)}
     assert got == want
+
+
+def test_letter_outside_the_basic_plane_blocks_a_tag(spark):
+    from tidewater.functions.text import hashtags, mentions
+    df = spark.createDataFrame([("𝐀#a 😀#b 𝐀@c",)], "body string")
+    row = df.select(hashtags("body").alias("t"), mentions("body").alias("m")).collect()[0]
+    assert row.t == ["b"] and row.m == ["c"]

@@ -7,9 +7,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A mention: '@' then ASCII word characters, not preceded by an ASCII word character.
-MENTION_PATTERN = r"(?<![A-Za-z0-9_])@([A-Za-z0-9_]+)"
 # A hashtag: '#' then Unicode letters, digits or '_', not preceded by one of them.
-HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]+)"
+# The preceding character is matched (and consumed) rather than looked behind
+# at: a look-behind sees only half of a character outside the basic plane.  A
+# consumed character always ends the previous tag, so no tag is lost.
+MENTION_PATTERN = r"(?:^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)"
+HASHTAG_PATTERN = r"(?:^|[^\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]+)"
 # Overlapping pairs of code points: a look-ahead captures the pair, the dot
 # consumes one code point (DOTALL, so line breaks are characters too).
 BIGRAM_PATTERN = r"(?s)(?=(..))."
