@@ -42,7 +42,8 @@ def py_bigrams(text):
     return [text[i:i + 2] for i in range(len(text) - 1)]
 
 
-ALPHABET = st.sampled_from([" ", " ", "a", "B", "-", "0", "5", "9", ".", "x", "\n", "\t", "é", "😀", "9" * 20])
+ALPHABET = st.sampled_from([" ", " ", "a", "B", "-", "0", "5", "9", ".", "x", "\n", "\t", "é", "😀", "9" * 20,
+                            "\u0301", "\ufe0f", "𝐀", "\r"])
 LINES = st.lists(st.one_of(st.none(), st.lists(ALPHABET, max_size=12).map("".join)),
                  min_size=1, max_size=40)
 
