@@ -151,3 +151,14 @@ def test_recommendation_report_bundle(spark, data_root):
 def test_prediction_keeps_64_bit_ids(spark, run):
     types = dict(rc.predict(run.model, run.test).dtypes)
     assert types["user_id"] == "bigint" and types["movie_id"] == "bigint"
+
+
+def test_titles_missing_or_repeated_in_the_catalogue(spark):
+    corpus = spark.createDataFrame([(u, m, float((u + m) % 5), 0) for u in range(1, 6) for m in range(1, 6)],
+                                   "user_id bigint, movie_id bigint, rating float, ts bigint")
+    model = rc.fit_ratings_model(corpus)
+    personal = spark.createDataFrame([(1, 1, 4.0, 0), (1, 2, 3.0, 0), (1, 9, 1.0, 0)],
+                                     "user_id bigint, movie_id bigint, rating float, ts bigint")
+    movies = spark.createDataFrame([(1, "A"), (1, "B")], "movie_id bigint, title string")
+    got = sorted((r.movie_id, r.title) for r in rc.titled_predictions(model, personal, movies).collect())
+    assert got == [(1, "B"), (2, None)]

@@ -117,7 +117,8 @@ def titled_predictions(model: ALSModel, personal: DataFrame, movies: DataFrame)
     ``(movie_id, title, rating, prediction)``."""
     scored = drop_unscored(predict(model, personal.select(*RATING_COLUMNS))
                            .select("movie_id", "rating", "prediction"))
-    titles = movies.select("movie_id", "title")
+    # one title per film, so a catalogue that repeats an id cannot multiply rows
+    titles = movies.groupBy("movie_id").agg(F.max("title").alias("title"))
     return (scored.join(titles, "movie_id", "left")
             .select("movie_id", "title", "rating", "prediction"))
 
