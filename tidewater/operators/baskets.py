@@ -75,8 +75,8 @@ def mine_itemsets(spark: SparkSession, baskets: DataFrame, min_support: float =
         if max_basket_size is not None and (widest or 0) > max_basket_size:
             raise ValueError(f"a basket holds {widest} items, more than {max_basket_size}")
         fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
-        if partitions:
-            fp.setNumPartitions(partitions)
+        fp.setNumPartitions(partitions or max(spark.sparkContext.defaultParallelism,
+                                              items.rdd.getNumPartitions()))
         model = fp.fit(items)
         itemsets = (model.freqItemsets
                     .select(F.array_sort("items").alias("items"),

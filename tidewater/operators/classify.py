@@ -18,6 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.partitioning import spread
 from tidewater.operators.split import hash_split
 
 
@@ -75,7 +76,7 @@ def train_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], label
     and score the second.  Features are standardised inside the penalty."""
     labelled = assemble_features(index_labels(df, label_source), feature_cols)
     split = hash_split(labelled, [key], weights, seed)
-    train = split.where(F.col("part") == "train").persist()
+    train = spread(split.where(F.col("part") == "train")).persist()
     try:
         model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                    regParam=reg_param, elasticNetParam=elastic_net,

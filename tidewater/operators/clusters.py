@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import json_record
 from tidewater.functions.text import BIGRAM_PATTERN, char_bigrams
+from tidewater.operators.partitioning import spread
 
 NUM_FEATURES = 1000
 
@@ -69,7 +70,8 @@ def vector_entries(vector: str, size: int) -> F.Column:
 def bucket_counts(texts: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
     """``(status_id, n_grams, bucket_counts map<int,double>)``: hashed bigram
     counts, non-zero buckets only."""
-    featurised = PipelineModel(stages=featuriser_stages(num_features)).transform(status_texts(texts))
+    featurised = (PipelineModel(stages=featuriser_stages(num_features))
+                  .transform(spread(status_texts(texts))))
     return featurised.select(
         "status_id",
         F.size("grams").cast("bigint").alias("n_grams"),
@@ -83,7 +85,7 @@ def fit_text_clusters(texts: DataFrame, k: int = 10, max_iter: int = 40, seed: i
     The featurised input is persisted for the iterations and released after.
     """
     featurised = (PipelineModel(stages=featuriser_stages(num_features))
-                  .transform(status_texts(texts)).select("features").persist())
+                  .transform(spread(status_texts(texts))).select("features").persist())
     try:
         kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, maxIter=max_iter,
                         seed=seed, distanceMeasure="euclidean").fit(featurised)
