@@ -227,3 +227,13 @@ def test_console_preview_runs(spark, trained, tmp_path, capfd):
     query = scoring.console_preview(stream, model, n=3, processing_time=None)
     query.awaitTermination(120)
     assert query.exception() is None
+
+
+def test_normalised_model_round_trip(spark, data_root, tmp_path):
+    statuses = spark.read.parquet(f"{data_root}/sf0.01/statuses.parquet")
+    model = tc.fit_text_clusters(statuses, k=5, max_iter=10, normalise=True)
+    model.write().save(str(tmp_path / "model"))
+    again = PipelineModel.load(str(tmp_path / "model"))
+    a = sorted(map(tuple, tc.assign_clusters(model, statuses).collect()))
+    b = sorted(map(tuple, tc.assign_clusters(again, statuses).collect()))
+    assert a == b and len(a) == statuses.where("text IS NOT NULL").count()

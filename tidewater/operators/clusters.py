@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml.feature import HashingTF, Normalizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -79,19 +79,26 @@ def bucket_counts(texts: DataFrame, num_features: int = NUM_FEATURES) -> DataFra
 
 
 def fit_text_clusters(texts: DataFrame, k: int = 10, max_iter: int = 40, seed: int = 1,
-                      num_features: int = NUM_FEATURES) -> PipelineModel:
+                      num_features: int = NUM_FEATURES, normalise: bool = False) -> PipelineModel:
     """Fit featuriser plus Euclidean k-means on every non-null text (repeats kept).
 
+    Raw counts make long texts look alike; ``normalise=True`` scales each
+    vector to unit length first (an L2 ``Normalizer`` saved in the model).
     The featurised input is persisted for the iterations and released after.
     """
-    featurised = (PipelineModel(stages=featuriser_stages(num_features))
-                  .transform(spread(status_texts(texts))).select("features").persist())
+    stages = featuriser_stages(num_features)
+    features = "features"
+    if normalise:
+        stages.append(Normalizer(inputCol="features", outputCol="unit_features", p=2.0))
+        features = "unit_features"
+    featurised = (PipelineModel(stages=stages)
+                  .transform(spread(status_texts(texts))).select(features).persist())
     try:
-        kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=k, maxIter=max_iter,
+        kmeans = KMeans(featuresCol=features, predictionCol="cluster", k=k, maxIter=max_iter,
                         seed=seed, distanceMeasure="euclidean").fit(featurised)
     finally:
         featurised.unpersist()
-    return PipelineModel(stages=featuriser_stages(num_features) + [kmeans])
+    return PipelineModel(stages=stages + [kmeans])
 
 
 def assign_clusters(model: PipelineModel, texts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
