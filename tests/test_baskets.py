@@ -70,3 +70,11 @@ def test_basket_width_limit_raises(spark):
     with pytest.raises(ValueError):
         mb.mine_itemsets(spark, mb.build_baskets(lines), 0.5, max_basket_size=3)
     assert mb.mine_itemsets(spark, mb.build_baskets(lines), 0.5, max_basket_size=4).baskets == 2
+
+
+def test_descriptions_by_an_order_column(spark):
+    lines = spark.createDataFrame(
+        [("1", "a", None, 1), ("2", "a", "z", 2), ("3", "a", "m", 3), ("4", "b", None, 1)],
+        "invoice_no string, stock_code string, description string, seq int")
+    got = {tuple(r) for r in mb.item_descriptions(lines, order_by="seq").collect()}
+    assert got == {("a", "z"), ("b", "b")}

@@ -40,12 +40,18 @@ def build_baskets(lines: DataFrame) -> DataFrame:
             .agg(F.array_sort(F.collect_set("stock_code")).alias("items")))
 
 
-def item_descriptions(lines: DataFrame) -> DataFrame:
+def item_descriptions(lines: DataFrame, order_by: str | None = None) -> DataFrame:
     """One description per stock code: the smallest non-null description in
-    binary order, or the code itself when every description is null."""
-    return (lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
-            .groupBy("stock_code")
-            .agg(F.coalesce(F.min("description"), F.col("stock_code")).alias("description")))
+    binary order (or, with ``order_by``, the non-null description of the line
+    with the smallest value of that column), or the code itself when every
+    description is null."""
+    described = lines.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
+    if order_by is None:
+        chosen = F.min("description")
+    else:
+        chosen = F.min_by("description", F.when(F.col("description").isNotNull(), F.col(order_by)))
+    return (described.groupBy("stock_code")
+            .agg(F.coalesce(chosen, F.col("stock_code")).alias("description")))
 
 
 @dataclass
