@@ -133,3 +133,35 @@ def test_letter_outside_the_basic_plane_blocks_a_tag(spark):
     df = spark.createDataFrame([("𝐀#a 😀#b 𝐀@c",)], "body string")
     row = df.select(hashtags("body").alias("t"), mentions("body").alias("m")).collect()[0]
     assert row.t == ["b"] and row.m == ["c"]
+
+
+def py_hero(line):
+    if line is None:
+        return None
+    fields = line.split(";")
+    if len(fields) < 3:
+        return None
+    body = fields[2][1:] if fields[2].startswith("-") else fields[2]
+    if not body or not all("0" <= c <= "9" for c in body):
+        return None
+    amount = int(fields[2])
+    if not -(2**63) <= amount < 2**63:
+        return None
+    return (fields[0], fields[1], amount)
+
+
+HERO_PARTS = st.sampled_from(["1", "12", "012", "-5", " 3", "x", "", "Iron Man", "9" * 20, ";", ";;", "\n"])
+HERO_LINES = st.lists(st.one_of(st.none(), st.lists(HERO_PARTS, max_size=7).map("".join)),
+                      min_size=1, max_size=40)
+
+
+@SETTINGS
+@given(HERO_LINES)
+def test_keyed_record_parsing_matches_python(spark, lines):
+    from tidewater.operators import keyed
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(lines)], "line_no bigint, value string")
+    parsed = keyed.parse_keyed_records(df)
+    got = {r.line_no: (r.id, r.name, r.amount) for r in parsed.valid.collect()}
+    want = {i: py_hero(v) for i, v in enumerate(lines) if py_hero(v) is not None}
+    assert got == want
+    assert parsed.quarantine.count() + len(got) == len(lines)
