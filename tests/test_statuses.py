@@ -237,3 +237,15 @@ def test_normalised_model_round_trip(spark, data_root, tmp_path):
     a = sorted(map(tuple, tc.assign_clusters(model, statuses).collect()))
     b = sorted(map(tuple, tc.assign_clusters(again, statuses).collect()))
     assert a == b and len(a) == statuses.where("text IS NOT NULL").count()
+
+
+def test_json_records_on_a_stream_equal_the_batch(spark, data_root, tmp_path):
+    d = f"{data_root}/sf0.01"
+    stream = arc.read_file_stream(spark, d, STATUSES, "parquet", glob="statuses.parquet")
+    query = (tc.json_records(stream).writeStream.format("parquet")
+             .option("path", str(tmp_path / "sink")).option("checkpointLocation", str(tmp_path / "ck"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination(120)
+    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "sink")).collect()))
+    want = sorted(map(tuple, tc.json_records(spark.read.parquet(f"{d}/statuses.parquet")).collect()))
+    assert got == want and got
