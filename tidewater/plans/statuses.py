@@ -8,6 +8,7 @@ under the shared checkpoint root of the session.
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -79,10 +80,17 @@ def status_archive_listing(spark: SparkSession, data_dir: str,
     return arc.read_archive(spark, f"{work}/archive")
 
 
-def train_text_cluster_model(spark: SparkSession, data_dir: str) -> str:
+@dataclass
+class TrainedTextModel:
+    """Where one training run put its archive and its model."""
+
+    archive: str
+    model: str
+
+
+def train_text_clusters_from_archive(spark: SparkSession, data_dir: str) -> TrainedTextModel:
     """Archive the whole status stream, train the bigram k-means model on the
-    archived texts and save featuriser and centres as one model folder.
-    Returns the model folder."""
+    archived texts and save featuriser and centres as one model folder."""
     work = new_work_dir(spark, "text-clusters")
     archive = f"{work}/archive"
     arc.archive_stream(status_stream(spark, data_dir), archive, f"{work}/checkpoint",
@@ -92,7 +100,12 @@ def train_text_cluster_model(spark: SparkSession, data_dir: str) -> str:
     path = f"{work}/model"
     model.write().save(path)
     _saved_models[(shared_root(spark), os.path.abspath(data_dir))] = path
-    return path
+    return TrainedTextModel(archive, path)
+
+
+def train_text_cluster_model(spark: SparkSession, data_dir: str) -> str:
+    """Train and save the text model; returns the model folder."""
+    return train_text_clusters_from_archive(spark, data_dir).model
 
 
 def saved_text_cluster_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -110,9 +123,9 @@ def saved_text_cluster_model(spark: SparkSession, data_dir: str) -> PipelineMode
 def train_text_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the text model; report each cluster's size over the
     archived training texts, scored by the reloaded model."""
-    path = train_text_cluster_model(spark, data_dir)
-    texts = arc.read_archive_records(spark, path.rsplit("/", 1)[0] + "/archive", STATUSES)
-    return tc.cluster_sizes(tc.assign_clusters(PipelineModel.load(path), texts))
+    trained = train_text_clusters_from_archive(spark, data_dir)
+    texts = arc.read_archive_records(spark, trained.archive, STATUSES)
+    return tc.cluster_sizes(tc.assign_clusters(PipelineModel.load(trained.model), texts))
 
 
 def cluster_assignment_listing(spark: SparkSession, data_dir: str) -> DataFrame:
