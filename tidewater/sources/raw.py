@@ -64,16 +64,21 @@ def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                        recursive: bool = False) -> DataFrame:
+                        recursive: bool = False, sampling_ratio: float = 1.0) -> DataFrame:
     """JSON lines from a file or folder.
 
-    ``recursive=True`` reads nested sub-folders that are not ``key=value``
-    partition folders; archives written by ``tidewater.streaming`` use
-    ``batch_id=N`` folders and read back without it.
+    Without ``schema`` the nested schema is inferred, which costs a pass over
+    the data; ``sampling_ratio`` below 1 infers from a sample instead (fields
+    seen only outside the sample are then dropped).  ``recursive=True`` reads
+    nested sub-folders that are not ``key=value`` partition folders; archives
+    written by ``tidewater.streaming`` use ``batch_id=N`` folders and read back
+    without it.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("samplingRatio", str(sampling_ratio))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.json(path)
