@@ -249,3 +249,13 @@ def test_json_records_on_a_stream_equal_the_batch(spark, data_root, tmp_path):
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "sink")).collect()))
     want = sorted(map(tuple, tc.json_records(spark.read.parquet(f"{d}/statuses.parquet")).collect()))
     assert got == want and got
+
+
+def test_language_counts_add_up_to_cluster_sizes(spark, trained):
+    d, _ = trained
+    counts = st.cluster_language_count_report(spark, d).collect()
+    sizes = {r.cluster: r.size for r in st.cluster_majority_language_report(spark, d).collect()}
+    per_cluster = {}
+    for r in counts:
+        per_cluster[r.cluster] = per_cluster.get(r.cluster, 0) + r.n
+    assert per_cluster == sizes

@@ -114,6 +114,12 @@ def cluster_sizes(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
 
 
+def language_counts(assigned: DataFrame) -> DataFrame:
+    """``(cluster, lang, n)``: members of each cluster per declared language
+    (null ``lang`` is its own group) - the table behind naming clusters."""
+    return assigned.groupBy("cluster", "lang").agg(F.count(F.lit(1)).alias("n"))
+
+
 def majority_language(assigned: DataFrame) -> DataFrame:
     """Per cluster: size, the most common non-null ``lang`` (ties to the smaller
     text) and its share of the members with a language:

@@ -76,6 +76,7 @@ JOBS: dict[str, Job] = {
     "train_text_clusters": statuses.train_text_cluster_report,
     "assign_clusters": statuses.cluster_assignment_listing,
     "cluster_majority_language": statuses.cluster_majority_language_report,
+    "cluster_language_counts": statuses.cluster_language_count_report,
     "stream_cluster_filter": statuses.stream_cluster_filter_listing,
     "stream_batch_preview": statuses.stream_batch_preview_listing,
 }

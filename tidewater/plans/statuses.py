@@ -141,6 +141,13 @@ def cluster_majority_language_report(spark: SparkSession, data_dir: str) -> Data
                                                    keep=("lang",)))
 
 
+def cluster_language_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of each text cluster per declared language."""
+    model = saved_text_cluster_model(spark, data_dir)
+    return tc.language_counts(tc.assign_clusters(model, _statuses(spark, data_dir),
+                                                 keep=("lang",)))
+
+
 def stream_cluster_filter_listing(spark: SparkSession, data_dir: str,
                                   cluster: int = CHOSEN_CLUSTER) -> DataFrame:
     """Score the status stream with the saved model and keep one cluster's records."""
