@@ -1,8 +1,12 @@
 """Command line: ``python -m tidewater list`` or
-``python -m tidewater run JOB DATA_DIR [--out FOLDER] [--show N] [--master URL]``.
-
-``--out`` writes the result as Parquet to a new folder (an existing folder is
-an error); without it the first ``--show`` rows are printed.
+``python -m tidewater run JOB DATA_DIR [--param NAME=VALUE ...] [--out FOLDER]
+[--show N] [--master URL]``.
+
+``--param`` passes a job's optional parameters (for example
+``--param author="Some Name"`` or ``--param target=50000``); whole numbers are
+passed as integers.  ``--out`` writes the result as Parquet to a new folder
+(an existing folder is an error); without it the first ``--show`` rows are
+printed.
 """
 
 from __future__ import annotations
@@ -24,13 +28,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master", default=None)
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, job in sorted(JOBS.items()):
             print(f"{name:32s} {(job.__doc__ or '').strip().splitlines()[0]}")
         return 0
+    params = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        params[name] = int(value) if value.lstrip("-").isdigit() else value
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **params)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
