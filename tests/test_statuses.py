@@ -259,3 +259,15 @@ def test_language_counts_add_up_to_cluster_sizes(spark, trained):
     for r in counts:
         per_cluster[r.cluster] = per_cluster.get(r.cluster, 0) + r.n
     assert per_cluster == sizes
+
+
+def test_plan_level_archive_and_preview(spark, trained):
+    d, _ = trained
+    statuses = spark.read.parquet(f"{d}/statuses.parquet")
+    archived = st.status_archive_listing(spark, d).collect()
+    assert len(archived) == statuses.count() <= st.ARCHIVE_TARGET
+    assert {r.batch_id for r in archived} == {0}
+    preview = st.stream_batch_preview_listing(spark, d).collect()
+    assert [r.row for r in sorted(preview, key=lambda r: r.row)] == list(range(1, 11))
+    first = statuses.where("text IS NOT NULL").orderBy("created_at", "status_id").limit(10).collect()
+    assert [r.status_id for r in sorted(preview, key=lambda r: r.row)] == [r.status_id for r in first]
