@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numbers import is_strict_integer
@@ -54,6 +54,11 @@ def parse_keyed_records(lines: DataFrame, sep: str = ";", line_col: str | None =
     return ParsedLines(valid, quarantine, _counts(flagged))
 
 
+def scan_keyed_records(spark: SparkSession, path: str, sep: str = ";") -> ParsedLines:
+    """Read a raw ``id;name;amount`` text file and parse it (no line numbers)."""
+    return parse_keyed_records(spark.read.text(path), sep, line_col=None)
+
+
 def count_by_id(records: DataFrame) -> DataFrame:
     """Valid records per id (the first field): ``(id, n)``."""
     return records.groupBy("id").agg(F.count(F.lit(1)).alias("n"))

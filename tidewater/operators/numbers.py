@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import numbers as fn
@@ -31,6 +31,11 @@ def parse_number_lines(lines: DataFrame, line_col: str | None = "line_no",
     return ParsedLines(valid, quarantine, _counts(flagged))
 
 
+def scan_number_rows(spark: SparkSession, path: str) -> ParsedLines:
+    """Read a raw file of space-separated integers and parse it (no line numbers)."""
+    return parse_number_lines(spark.read.text(path), line_col=None)
+
+
 def row_stats(rows: DataFrame, divisor: int = 5, line_col: str | None = "line_no") -> DataFrame:
     """Per-list sum, sum of multiples of ``divisor``, max, min and distinct values,
     all computed in one projection (one scan serves all five)."""
