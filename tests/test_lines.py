@@ -92,4 +92,4 @@ def test_raw_text_files_parse_without_line_numbers(spark, tmp_path):
 
 def test_catalog_lists_every_job():
     from tidewater.plans.catalog import JOBS
-    assert len(JOBS) == len(set(JOBS.values())) == 68
+    assert len(JOBS) == len(set(JOBS.values())) == 69

@@ -162,3 +162,11 @@ def test_titles_missing_or_repeated_in_the_catalogue(spark):
     movies = spark.createDataFrame([(1, "A"), (1, "B")], "movie_id bigint, title string")
     got = sorted((r.movie_id, r.title) for r in rc.titled_predictions(model, personal, movies).collect())
     assert got == [(1, "B"), (2, None)]
+
+
+def test_rmse_comparison_rows(spark, data_root):
+    rows = {r.model: r for r in recommend.rating_rmse_comparison_report(spark, f"{data_root}/sf0.01").collect()}
+    assert set(rows) == {"stated", "stronger", "train_mean"}
+    assert rows["stronger"].rmse < rows["train_mean"].rmse
+    assert rows["train_mean"].dropped == 0
+    assert rows["stated"].scored + rows["stated"].dropped == rows["train_mean"].scored

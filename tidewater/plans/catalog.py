@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "rating_factors": recommend.rating_factor_listing,
     "top_unseen_recommendations": recommend.top_unseen_recommendation_listing,
     "approx_distinct_users": recommend.approx_distinct_user_report,
+    "rating_rmse_comparison": recommend.rating_rmse_comparison_report,
     "status_json_records": statuses.status_json_listing,
     "status_texts": statuses.status_text_listing,
     "char_bigrams": statuses.char_bigram_listing,

@@ -139,6 +139,25 @@ def top_unseen_recommendation_listing(spark: SparkSession, data_dir: str) -> Dat
     return rc.top_unseen(model, corpus, _movies(spark, data_dir), k=10)
 
 
+def rating_rmse_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of the stated model, a stronger one (10 iterations,
+    penalty 0.1) and the train-mean baseline on the same split:
+    ``(model, rmse, scored, dropped)``, one row each."""
+    stated = rating_run(spark, data_dir)
+    stronger = rc.fit_ratings_model(stated.split.where(F.col("part") == "train").drop("part"),
+                                    RANK, 10, 0.1, MODEL_SEED)
+    train_mean = (stated.split.where(F.col("part") == "train")
+                  .agg(F.avg("rating")).collect()[0][0]) or 0.0
+    baseline = stated.test.withColumn("prediction", F.lit(train_mean).cast("float"))
+    reports = [
+        rc.rmse_report(rc.predict(stated.model, stated.test)).withColumn("model", F.lit("stated")),
+        rc.rmse_report(rc.predict(stronger, stated.test)).withColumn("model", F.lit("stronger")),
+        rc.rmse_report(baseline).withColumn("model", F.lit("train_mean")),
+    ]
+    out = reports[0].unionByName(reports[1]).unionByName(reports[2])
+    return out.select("model", "rmse", "scored", "dropped")
+
+
 def approx_distinct_user_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate number of distinct raters."""
     return rc.approx_distinct_users(_ratings(spark, data_dir))
