@@ -271,3 +271,16 @@ def test_plan_level_archive_and_preview(spark, trained):
     assert [r.row for r in sorted(preview, key=lambda r: r.row)] == list(range(1, 11))
     first = statuses.where("text IS NOT NULL").orderBy("created_at", "status_id").limit(10).collect()
     assert [r.status_id for r in sorted(preview, key=lambda r: r.row)] == [r.status_id for r in first]
+
+
+def test_json_feed_streams_back_the_records(spark, tmp_path):
+    rows = _status_rows(0, 5)
+    feed = tmp_path / "jsonfeed"
+    (tc.json_records(spark.createDataFrame(rows, STATUSES)).select("value")
+     .write.text(str(feed)))
+    stream = arc.read_file_stream(spark, str(feed), STATUSES, "json", max_files_per_trigger=None)
+    query = (stream.writeStream.format("parquet").option("path", str(tmp_path / "sink"))
+             .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start())
+    query.awaitTermination(120)
+    got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "sink")).collect()))
+    assert got == sorted(map(tuple, spark.createDataFrame(rows, STATUSES).collect()))
