@@ -106,3 +106,16 @@ def test_sql_over_view_uses_parameters(spark, small_dir):
                         author="Tessaly Brunvik").collect()[0].n
     want = posts.where(F.col("actor.display_name") == "Tessaly Brunvik").count()
     assert got == want
+
+
+def test_news_export_without_header_is_permissive(spark, tmp_path):
+    path = tmp_path / "events.tsv"
+    full = "\t".join(["1", "20300101"] + [""] * 9 + ["010"] + [""] * 12)
+    short = "2\t20300102"
+    extra = full.replace("1\t20300101", "3\t20300103", 1) + "\tsurplus"
+    path.write_text("\n".join([full, short, extra]) + "\n")
+    rows = {r.event_id: r for r in sources.read_news_event_export(spark, str(path), header=False).collect()}
+    assert set(rows) == {1, 2, 3}
+    assert rows[1].event_code == "010" and rows[1].actor_code is None
+    assert rows[2].day == "20300102" and rows[2].event_code is None
+    assert rows[3].event_code == "010"
