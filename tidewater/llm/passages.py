@@ -3,8 +3,9 @@
 Texts are cut where their content says so: a gear hash rolls over the bytes,
 and a word starts a new chunk if its hash is the lowest among its neighbours.
 An insertion moves the cuts next to it only, so a passage is cut the same way
-wherever it stands, and equal chunks have equal digests.  A run of chunks that
-occurred before is a repeated passage.
+wherever it stands, and equal chunks have equal digests.  A digest covers a
+chunk and the next one, so chunks count only in the order in which they stood
+before.  A long enough run of repeated chunks is a repeated passage.
 """
 
 from __future__ import annotations
@@ -40,14 +41,14 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_text(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chunks of a text start, and how many words each has.  Chunks
-    cover the text; a text without words is one chunk."""
+def cut_text(data: np.ndarray) -> np.ndarray:
+    """Where the chunks of a text start.  They cover it; a text without words is
+    one chunk."""
     solid = ~is_space(data)
     solid[1:] &= ~solid[:-1]
     words = np.flatnonzero(solid)
     if not len(words):
-        return np.zeros(min(1, len(data)), np.int64), np.zeros(min(1, len(data)), np.int64)
+        return np.zeros(min(1, len(data)), np.int64)
     # The hash of the bytes before a word and of its first letter.
     hashes = np.pad(gear_hashes(data)[words].astype(np.int64), REACH, constant_values=2**32)
     here = hashes[REACH: -REACH]
@@ -55,15 +56,15 @@ def cut_text(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for k in range(1, REACH + 1):
         lowest &= (here < hashes[REACH - k: -REACH - k]) & (here <= hashes[REACH + k: len(hashes) - REACH + k])
     lowest[0] = True
-    first = np.flatnonzero(lowest)
-    starts = words[first]
+    starts = words[lowest]
     starts[0] = 0
-    return starts, np.diff(first, append=len(words))
+    return starts
 
 
 def text_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id, start, length, words, digest`` of every chunk, in bytes."""
-    names = ["doc_id", "start", "length", "words", "digest"]
+    """``doc_id, start, length, digest`` of every two adjoining chunks, in bytes; a
+    text of one chunk has that one."""
+    names = ["doc_id", "start", "length", "digest"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
@@ -72,12 +73,14 @@ def text_chunks(docs: DataFrame) -> DataFrame:
             found, rows = [], 0
             for doc, a, b in zip(batch.column("doc_id").to_numpy(), offsets[:-1], offsets[1:]):
                 text = data[a:b]
-                starts, words = cut_text(text)
-                lengths = np.diff(starts, append=len(text))
+                starts = cut_text(text)
+                ends = np.append(starts, len(text))[2:]
+                starts = starts[:max(1, len(ends))]
+                lengths = (ends if len(ends) else len(text)) - starts
                 view = memoryview(text)
                 digests = np.fromiter((xxh3_64_intdigest(view[s: s + n]) for s, n in zip(starts.tolist(), lengths.tolist())),
                                       np.uint64, len(starts))
-                found.append((np.full(len(starts), doc), starts, lengths, words, digests.view(np.int64)))
+                found.append((np.full(len(starts), doc), starts, lengths, digests.view(np.int64)))
                 rows += len(starts)
                 if rows > 100_000:
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
@@ -86,19 +89,19 @@ def text_chunks(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
     return (docs.where("doc_id is not null and text != ''").select("doc_id", "text")
-            .mapInArrow(cut, "doc_id long, start long, length long, words long, digest long"))
+            .mapInArrow(cut, "doc_id long, start long, length long, digest long"))
 
 
-def passages_of(chunks: list[dict]) -> list[tuple[int, int, int]]:
-    """``(start, end, words)`` of each run of adjoining chunks with enough words."""
+def passages_of(text: bytes, chunks: list[dict]) -> list[tuple[int, int, int]]:
+    """``(start, end, words)`` of each run of repeated chunks with enough words."""
     runs: list[list[int]] = []
-    for c in sorted(chunks, key=lambda c: c["start"]):
-        if runs and runs[-1][1] == c["start"]:
-            runs[-1][1] += c["length"]
-            runs[-1][2] += c["words"]
+    for start, end in sorted((c["start"], c["start"] + c["length"]) for c in chunks):
+        if runs and start <= runs[-1][1]:
+            runs[-1][1] = max(end, runs[-1][1])
         else:
-            runs.append([c["start"], c["start"] + c["length"], c["words"]])
-    return [(a, b, n) for a, b, n in runs if n >= MIN_WORDS]
+            runs.append([start, end])
+    counted = [(a, b, len(text[a:b].split())) for a, b in runs]
+    return [run for run in counted if run[2] >= MIN_WORDS]
 
 
 def without_passages(docs: DataFrame) -> DataFrame:
@@ -120,7 +123,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
              .where("first != last").select("digest", "first"))
     repeated = (chunks.join(first, "digest").where(here != F.col("first"))
                 .groupBy(F.col("doc_id").alias("chunked_id"))
-                .agg(F.collect_set(F.struct("start", "length", "words")).alias("chunks")))
+                .agg(F.collect_set(F.struct("start", "length")).alias("chunks")))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
@@ -128,8 +131,9 @@ def without_passages(docs: DataFrame) -> DataFrame:
         for batch in batches:
             texts, removed, spans = [], [], []
             for text, chunks in zip(batch.column("text"), batch.column("chunks")):
-                text, found = text.as_py(), passages_of(chunks.as_py() or [])
-                data, rest, last, places = text.encode() if found else b"", [], 0, []
+                text, chunks = text.as_py(), chunks.as_py()
+                data, rest, last, places = text.encode() if chunks else b"", [], 0, []
+                found = passages_of(data, chunks or [])
                 for a, b, _ in found:
                     rest.append(data[last:a])
                     start = (places[-1]["end"] if places else 0) + len(rest[-1].decode())
