@@ -19,8 +19,13 @@ from pyspark.sql import functions as F
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import table_path
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, written as changes, without space set aside for each partition.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 _RECORDS = "digest string, doc_id long, file string"
 
 
@@ -31,8 +36,9 @@ def sha256(text: Column) -> Column:
 def take_in(spark: SparkSession, records_dir: str, state_dir: str, files_per_batch: int = 1000) -> None:
     """Stream all records under ``records_dir`` that ``state_dir`` has not seen
     into its keyed state."""
-    before = spark.conf.get(_PROVIDER, None)
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
+    for name, value in _STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         records = (spark.readStream.schema(_RECORDS).option("maxFilesPerTrigger", files_per_batch)
                    .parquet(records_dir))
@@ -42,10 +48,11 @@ def take_in(spark: SparkSession, records_dir: str, state_dir: str, files_per_bat
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir)
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        if before is None:
-            spark.conf.unset(_PROVIDER)
-        else:
-            spark.conf.set(_PROVIDER, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def known_texts(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -80,7 +87,9 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     known_texts(spark, f"{work}/state").write.parquet(f"{work}/known")
     known = spark.read.parquet(f"{work}/known")
 
-    hits = texts.join(known.where("copies > 1").select("digest", "keep_id"), "digest")
+    (texts.join(known.where("copies > 1").select("digest", "keep_id"), "digest")
+     .select("doc_id", "keep_id", "digest", "text").write.parquet(f"{work}/hits"))
+    hits = spark.read.parquet(f"{work}/hits")
     kept = (hits.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest")
             .agg(F.min("text").alias("kept_text")))
     (hits.join(kept, "digest").where("text != kept_text").select("digest").distinct()
