@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.words import powers, text_bytes, word_hashes
+from tidewater.llm.words import powers, text_bytes, texts_by_size, word_hashes
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import table_path
 
@@ -35,16 +35,22 @@ def _prefixes(words: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(len(words)), dtype=np.uint64)])
 
 
-def half_keys(words: np.ndarray) -> list[int]:
-    """Keys of which lines within one changed word share at least one: both
-    halves, cut for a neighbour as long as the line and for one a word shorter."""
-    prefix, n, keys = _prefixes(words), len(words), []
-    for length in (n, n - 1):
-        half = length // 2
-        back = powers(n + 1)[1:]
-        tail = np.uint64((words[n - (length - half):] * back[:length - half]).sum(dtype=np.uint64))
-        keys += [(int(prefix[half]) * 4 + length * 8191) % 2**64, (int(tail) * 4 + length * 8191 + 1) % 2**64]
-    return keys
+def line_keys(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each line, and four keys of which lines within one changed word
+    share at least one: both halves, cut for a neighbour as long as the line and
+    for one a word shorter.  ``ends`` parts the words by line."""
+    starts, sizes = ends[:-1], np.diff(ends)
+    longest = int(sizes.max(initial=0)) + 1
+    up, down = powers(longest), np.multiply.accumulate(np.append(np.uint64(1), np.full(longest, _BACK)))
+    place = np.arange(len(words)) - np.repeat(starts, sizes)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[place], dtype=np.uint64)])
+    keys = []
+    for size in (sizes, np.maximum(sizes - 1, 0)):
+        half, salt = size // 2, size.astype(np.uint64) * np.uint64(8191)
+        skipped = sizes - (size - half)
+        keys += [(total[starts + half] - total[starts]) * np.uint64(4) + salt,
+                 (total[ends[1:]] - total[starts + skipped]) * down[skipped] * np.uint64(4) + salt + np.uint64(1)]
+    return total[ends[1:]] - total[starts], np.stack(keys, axis=1)
 
 
 def deletion_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,13 +94,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(doc, no, int(_prefixes(w)[-1].view(np.int64)), len(w),
-                     np.array(half_keys(w), np.uint64).view(np.int64) if len(w) >= MIN_WORDS else [])
-                    for doc, lines, _ in _lines(batch) for no, w in enumerate(lines) if len(w)]
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["doc_id", "line", "digest", "words", "halves"])
+            for part in texts_by_size(batch, "text"):
+                data, offsets = text_bytes(part.column("text"))
+                breaks = np.flatnonzero(data == 10)
+                starts = np.unique(np.concatenate([offsets, breaks + 1]))
+                words, ends = word_hashes(data, starts)
+                digests, halves = line_keys(words, ends)
+                sizes, starts = np.diff(ends), starts[:-1]
+                doc = np.searchsorted(offsets, starts, side="right") - 1
+                number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[doc])
+                found = np.flatnonzero(sizes)
+                long = sizes[found] >= MIN_WORDS
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").take(pa.array(doc[found])), pa.array(number[found].astype(np.int32)),
+                     pa.array(digests[found].view(np.int64)), pa.array(sizes[found].astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(4 * long)).astype(np.int32)),
+                                              pa.array(halves[found][long].ravel().view(np.int64)))],
+                    ["doc_id", "line", "digest", "words", "halves"])
 
     (texts.mapInArrow(index, "doc_id long, line int, digest long, words int, halves array<long>")
      .write.parquet(f"{work}/lines"))
