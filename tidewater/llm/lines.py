@@ -17,6 +17,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from tidewater.llm.words import powers, text_bytes, texts_by_size, word_hashes
 from tidewater.session import new_work_dir
@@ -69,7 +70,7 @@ def _lines(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray], list[
         yield doc, [words[a:b] for a, b in zip(ends[:-1], ends[1:])], lines
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def one_word_apart(a: pd.Series, b: pd.Series) -> pd.Series:
     """Whether two lines are equal but for one word added, missing or different."""
     def apart(one: str, other: str) -> bool:
