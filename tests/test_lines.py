@@ -65,29 +65,34 @@ def test_number_totals_empty_input(spark):
 
 
 def test_hero_records(spark):
-    df = _lines(spark, ["1;Iron Man;5", "112;Thor;40", "12;Iron Man;18", "112;Thor;39",
-                        "112;Thor;0", "", "7;x", "8;y;z", "9;w;4;extra", "10;v; 3", "012;Loki;-2"])
+    # made-up keyed records: a shared name, a repeated id, and malformed lines
+    df = _lines(spark, ["a9;Quill;-8", "a9;Moth;200", "", "31;Quill;64", "no fields", "0031;Quill;1",
+                        "31;Ember", "31;Ember;1.5", "31;Ember;7 ", "31;Ember;7;spare"])
     parsed = keyed.parse_keyed_records(df)
-    assert sorted(r.line_no for r in parsed.quarantine.collect()) == [5, 6, 7, 9]
-    ids = {tuple(r) for r in keyed.count_by_id(parsed.valid).collect()}
-    assert ids == {("1", 1), ("112", 3), ("12", 1), ("9", 1), ("012", 1)}
-    names = {tuple(r) for r in keyed.sum_by_name(parsed.valid).collect()}
-    assert names == {("Iron Man", 23), ("Thor", 79), ("w", 4), ("Loki", -2)}
+    assert [r.value for r in parsed.quarantine.orderBy("line_no").collect()] == [
+        "", "no fields", "31;Ember", "31;Ember;1.5", "31;Ember;7 "]
+    assert {tuple(r) for r in keyed.count_by_id(parsed.valid).collect()} == {("a9", 2), ("31", 2), ("0031", 1)}
+    assert {tuple(r) for r in keyed.sum_by_name(parsed.valid).collect()} == {("Quill", 57), ("Moth", 200), ("Ember", 7)}
+
+
+def test_separator_is_literal(spark):
+    valid = keyed.parse_keyed_records(_lines(spark, ["x|Quill|12", "y.Quill.3"]), sep="|").valid
+    assert [(r.id, r.name, r.amount) for r in valid.collect()] == [("x", "Quill", 12)]
 
 
 def test_raw_text_files_parse_without_line_numbers(spark, tmp_path):
     from tidewater.sources import read_text_lines
-    path = tmp_path / "heroes.txt"
-    # made-up keyed records in the raw delivery format
-    path.write_text("1;Iron Man;5\n112;Thor;40\n12;Iron Man;18\nbad line\n")
+    path = tmp_path / "records.txt"
+    # made-up records in the raw delivery format
+    path.write_text("q;Fern;15\nbroken\nr;Fern;-20\n")
     parsed = keyed.parse_keyed_records(read_text_lines(spark, str(path)), line_col=None)
-    assert {tuple(r) for r in keyed.sum_by_name(parsed.valid).collect()} == {("Iron Man", 23), ("Thor", 40)}
-    assert [r.value for r in parsed.quarantine.collect()] == ["bad line"]
+    assert [tuple(r) for r in keyed.sum_by_name(parsed.valid).collect()] == [("Fern", -5)]
+    assert [r.value for r in parsed.quarantine.collect()] == ["broken"]
     nums = tmp_path / "numbers.txt"
-    nums.write_text("1 2 3 4 5\n6 7 8 9 10\n1 4 6 7 8 9\n")
+    nums.write_text("-40\n17 17 25\n")
     rows = numbers.parse_number_lines(read_text_lines(spark, str(nums)), line_col=None).valid
-    assert tuple(numbers.totals(rows).collect()[0]) == (90, 15, 10, 1)
-    assert sorted(r.value for r in numbers.distinct_values(rows).collect()) == list(range(1, 11))
+    assert tuple(numbers.totals(rows).collect()[0]) == (19, -15, 25, -40)
+    assert sorted(r.value for r in numbers.distinct_values(rows).collect()) == [-40, 17, 25]
 
 
 def test_catalog_lists_every_job():

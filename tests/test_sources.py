@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater import sources
 from tidewater.operators.views import sql_over_view
-from tidewater.sources.schemas import EVENT_CODES, NEWS_EVENTS, POSTS
+from tidewater.sources.schemas import EVENT_CODES, FULL_NEWS_EVENTS, INVOICE_LINES, NEWS_EVENTS, POSTS
 
 
 def _same(a, b):
@@ -17,7 +17,7 @@ def _same(a, b):
 def test_news_export_round_trip(spark, small_dir, tmp_path):
     events = sources.read_table(spark, small_dir, "news_events")
     out = str(tmp_path / "events_tsv")
-    events.write.csv(out, sep="\t", header=True, nullValue="", emptyValue="")
+    events.write.csv(out, sep="\t", header=True, nullValue="", emptyValue="", quote="")
     back = sources.read_news_event_export(spark, out)
     assert back.schema == NEWS_EVENTS
     # empty strings are indistinguishable from nulls in the export format
@@ -87,9 +87,9 @@ def test_rating_and_title_lines(spark, tmp_path):
     with pytest.raises(Exception):
         sources.read_ratings_text(spark, str(bad)).collect()
     titles = tmp_path / "movies.dat"
-    titles.write_text("1::Toy Story (1995)::Animation|Comedy\n2::Heat: Part II (1995)::Action\n")
+    titles.write_text("5::The Paper Orchard (2031)::Drama\n8::Low Tide: Return (2032)::Action|Drama\n")
     got = sorted(tuple(r) for r in sources.read_titles_text(spark, str(titles)).collect())
-    assert got == [(1, "Toy Story (1995)"), (2, "Heat: Part II (1995)")]
+    assert got == [(5, "The Paper Orchard (2031)"), (8, "Low Tide: Return (2032)")]
 
 
 def test_text_lines(spark, small_dir, tmp_path):
@@ -119,3 +119,24 @@ def test_news_export_without_header_is_permissive(spark, tmp_path):
     assert rows[1].event_code == "010" and rows[1].actor_code is None
     assert rows[2].day == "20300102" and rows[2].event_code is None
     assert rows[3].event_code == "010"
+
+
+def test_full_news_export_and_malformed_records(spark, tmp_path):
+    path = tmp_path / "full.tsv"
+    # made-up export lines of 58 numbered fields; the second one is cut short
+    path.write_text("\t".join(str(i) for i in range(1, 59)) + '\n7\t"day\n')
+    rows = {r.event_id: r for r in sources.read_news_event_export(
+        spark, str(path), header=False, schema=FULL_NEWS_EVENTS, malformed="line").collect()}
+    assert (rows[1].event_code, rows[1].actor2_code, rows[1].date_added, rows[1].source_url) == ("27", "16", "57", "58")
+    assert rows[1].line is None and rows[7].line == '7\t"day' and rows[7].day == '"day'
+
+
+def test_standard_quoting_in_invoice_files(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    # made-up invoice line whose description holds quote marks and a comma
+    path.write_text(",".join(INVOICE_LINES.fieldNames()) + '\n700001,33333,"TIN ""XL"", BLUE",4,1/2/2030 9:05,1.5,9,Norland\n')
+    row = sources.read_invoice_csv(spark, str(path)).first()
+    assert (row.description, row.quantity, row.country) == ('TIN "XL", BLUE', 4, "Norland")
+    codes = tmp_path / "codes.tsv"
+    codes.write_text('code\tdescription\n010\t"Open" statement \n')
+    assert tuple(sources.read_code_dictionary(spark, str(codes)).first()) == ("010", '"Open" statement ')

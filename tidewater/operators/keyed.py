@@ -36,10 +36,10 @@ def parse_keyed_records(lines: DataFrame, sep: str = ";", line_col: str | None =
 
     A line is valid when it has at least three fields and the third is '-'?
     digits fitting 64 bits with no spaces; fields after the third are ignored.
-    ``id`` stays a string ('012' and '12' differ) and nothing is trimmed.
+    ``sep`` is taken literally.  ``id`` stays a string ('012' and '12' differ) and nothing is trimmed.
     ``line_col=None`` parses raw text files read without line numbers.
     """
-    parts = F.split(F.col(text_col), sep, -1)
+    parts = F.split(F.col(text_col), f"\\Q{sep}\\E", -1)
     amount = F.get(parts, 2)
     keys = _keys(line_col)
     flagged = lines.select(

@@ -21,25 +21,31 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def read_news_event_export(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Tab-separated news-event export with the declared all-text schema.
-
-    Empty fields become null; surplus fields are dropped and missing ones are
-    null (permissive mode), so one malformed record cannot stop a daily load.
+def read_news_event_export(spark: SparkSession, path: str, header: bool = True,
+                           schema: T.StructType = schemas.NEWS_EVENTS,
+                           malformed: str | None = None) -> DataFrame:
+    """Tab-separated news-event export; quote marks are ordinary characters.
+
+    ``schema`` is the layout of the file: the 24 fields of the daily extract, or
+    ``schemas.FULL_NEWS_EVENTS`` for full exports of 58.  Empty fields become
+    null.  A record with missing or surplus fields does not stop the load;
+    ``malformed`` names a column that then holds its whole line, null for others.
     """
-    return spark.read.csv(path, sep="\t", header=header, schema=schemas.NEWS_EVENTS,
-                          nullValue="", mode="PERMISSIVE")
+    if malformed:
+        schema = T.StructType([*schema.fields, T.StructField(malformed, T.StringType())])
+    return spark.read.csv(path, sep="\t", header=header, schema=schema, nullValue="", quote="",
+                          mode="PERMISSIVE", columnNameOfCorruptRecord=malformed)
 
 
 def read_code_dictionary(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """Tab-separated ``code, description`` dictionary; codes stay text."""
     return spark.read.csv(path, sep="\t", header=header, schema=schemas.EVENT_CODES,
-                          nullValue="")
+                          nullValue="", quote="")
 
 
 def read_invoice_csv(spark: SparkSession, path: str) -> DataFrame:
     """Comma-separated invoice lines with a header, read with the declared schema."""
-    return spark.read.csv(path, header=True, schema=schemas.INVOICE_LINES)
+    return spark.read.csv(path, header=True, schema=schemas.INVOICE_LINES, escape='"')
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -48,7 +54,7 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     Inference costs an extra pass over the file; prefer a declared schema for
     anything large (``read_patients_csv``).
     """
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, escape='"')
 
 
 def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -59,7 +65,7 @@ def read_patients_csv(spark: SparkSession, path: str) -> DataFrame:
     needs (identical rows share a key and so land in the same part).
     """
     body = T.StructType([f for f in schemas.PATIENTS.fields if f.name != "patient_id"])
-    rows = spark.read.csv(path, header=True, schema=body)
+    rows = spark.read.csv(path, header=True, schema=body, escape='"')
     return rows.select(F.xxhash64(*body.fieldNames()).alias("patient_id"), *body.fieldNames())
 
 

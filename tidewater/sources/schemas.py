@@ -30,6 +30,20 @@ NEWS_EVENT_COLUMNS = (
 )
 NEWS_EVENTS = _struct(("event_id", _L), *((c, _S) for c in NEWS_EVENT_COLUMNS))
 
+# Full news exports of 58 fields, in file order.
+_ACTOR_FIELDS = ("code", "name", "country", "known_group", "ethnic", "religion1", "religion2",
+                 "type1", "type2", "type3")
+_PLACE_FIELDS = ("place_type", "place", "place_country", "place_region", "place_latitude",
+                 "place_longitude", "place_feature")
+FULL_NEWS_EVENTS = _struct(
+    ("event_id", _L), *((c, _S) for c in (
+        "day", "month_year", "year", "fraction_date",
+        *(f"actor1_{f}" for f in _ACTOR_FIELDS), *(f"actor2_{f}" for f in _ACTOR_FIELDS),
+        "is_root_event", "event_code", "event_base_code", "event_root_code", "quad_class",
+        "goldstein_scale", "num_mentions", "num_sources", "num_articles", "avg_tone",
+        *(f"{who}_{f}" for who in ("actor1", "actor2", "action") for f in _PLACE_FIELDS),
+        "date_added", "source_url")))
+
 # Event-code dictionary: codes stay text ('010' and '10' are different codes).
 EVENT_CODES = _struct(("code", _S), ("description", _S))
 
