@@ -90,6 +90,21 @@ def test_archive_stops_after_passing_target(spark, tmp_path):
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
 
 
+def test_archive_resumes_with_a_higher_target_and_loses_nothing(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    _write_batches(spark, feed, [_status_rows(3 * i, 3) for i in range(6)])
+    archive, ckpt = str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    sizes = []
+    for target in (4, 10, None):
+        stream = arc.read_file_stream(spark, feed, STATUSES, "parquet", glob="*.parquet",
+                                      max_files_per_trigger=1)
+        arc.archive_stream(stream, archive, ckpt, target=target)
+        sizes.append(arc.read_archive(spark, archive).count())
+    assert sizes == [6, 12, 18]
+    records = arc.read_archive_records(spark, archive, STATUSES).collect()
+    assert sorted(r.status_id for r in records) == list(range(18))
+
+
 def test_archive_resumes_without_duplicates(spark, tmp_path):
     feed = str(tmp_path / "feed")
     _write_batches(spark, feed, [_status_rows(10 * i, 3) for i in range(2)])
