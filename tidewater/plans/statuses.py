@@ -88,36 +88,35 @@ class TrainedTextModel:
     model: str
 
 
-def train_text_clusters_from_archive(spark: SparkSession, data_dir: str) -> TrainedTextModel:
+def train_text_clusters_from_archive(spark: SparkSession, data_dir: str,
+                                     model_path: str | None = None) -> TrainedTextModel:
     """Archive the whole status stream, train the bigram k-means model on the
-    archived texts and save featuriser and centres as one model folder."""
+    archived texts and save featuriser and centres as one model folder: a new
+    one at ``model_path``, by which other jobs can load it, or in the work folder."""
     work = new_work_dir(spark, "text-clusters")
     archive = f"{work}/archive"
     arc.archive_stream(status_stream(spark, data_dir), archive, f"{work}/checkpoint",
                        target=None)
     texts = arc.read_archive_records(spark, archive, STATUSES)
     model = tc.fit_text_clusters(texts, CLUSTERS, MAX_ITER, MODEL_SEED)
-    path = f"{work}/model"
+    path = model_path or f"{work}/model"
     model.write().save(path)
     _saved_models[(shared_root(spark), os.path.abspath(data_dir))] = path
     return TrainedTextModel(archive, path)
 
 
-def train_text_cluster_model(spark: SparkSession, data_dir: str) -> str:
+def train_text_cluster_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> str:
     """Train and save the text model; returns the model folder."""
-    return train_text_clusters_from_archive(spark, data_dir).model
+    return train_text_clusters_from_archive(spark, data_dir, model_path).model
 
 
-def saved_text_cluster_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """Load the model a training run saved for this data, training one if none
-    was saved (or the saved folder can no longer be read)."""
-    path = _saved_models.get((shared_root(spark), os.path.abspath(data_dir)))
-    if path is not None:
-        try:
-            return PipelineModel.load(path)
-        except Exception:
-            _saved_models.pop((shared_root(spark), os.path.abspath(data_dir)), None)
-    return PipelineModel.load(train_text_cluster_model(spark, data_dir))
+def saved_text_cluster_model(spark: SparkSession, data_dir: str,
+                             model_path: str | None = None) -> PipelineModel:
+    """Load the model at ``model_path``; without a path, the one this process
+    saved for this data, trained first if there is none.  A folder that is
+    missing or cannot be read is an error."""
+    path = model_path or _saved_models.get((shared_root(spark), os.path.abspath(data_dir)))
+    return PipelineModel.load(path or train_text_cluster_model(spark, data_dir))
 
 
 def train_text_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +127,10 @@ def train_text_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tc.cluster_sizes(tc.assign_clusters(PipelineModel.load(trained.model), texts))
 
 
-def cluster_assignment_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_assignment_listing(spark: SparkSession, data_dir: str,
+                               model_path: str | None = None) -> DataFrame:
     """Every status text with the nearest cluster of the saved model."""
-    model = saved_text_cluster_model(spark, data_dir)
+    model = saved_text_cluster_model(spark, data_dir, model_path)
     return tc.assign_clusters(model, _statuses(spark, data_dir))
 
 
