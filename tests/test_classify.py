@@ -95,3 +95,13 @@ def test_classifier_report_shares_one_fit(spark, data_root):
     assert rep.coefficients.count() == 9
     total = rep.holdout.collect()[0].total
     assert sum(r.n for r in rep.confusion.collect()) == total == rep.predictions.count()
+
+
+def test_scoring_works_after_an_observed_write(spark, small_dir, tmp_path):
+    from pyspark.sql import Observation
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("n")).write.parquet(str(tmp_path / "seen"))
+    assert seen.get["n"] == 5
+    assert classify.classifier_prediction_listing(spark, small_dir).count() > 0
+    assert classify.classifier_confusion_report(spark, small_dir).count() == 4
+    assert classify.classifier_holdout_report(spark, small_dir).first().total > 0

@@ -1,25 +1,15 @@
 """Partitioning and join helpers."""
 
-from tidewater.operators.joins import broadcast_if_bounded
-from tidewater.operators.partitioning import spread
+from tidewater.operators.clusters import fit_text_clusters
 from tidewater.session import new_work_dir, shared_root
+from tidewater.sources import read_table
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(100).repartition(32)
-    assert spread(wide) is wide
-
-
-def test_broadcast_only_below_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    fact = spark.range(5000).withColumnRenamed("id", "k")
-    hinted = fact.join(broadcast_if_bounded(small, max_rows=100), fact.k == small.id)
-    unhinted = fact.join(broadcast_if_bounded(big, max_rows=100), fact.k == big.id)
-    assert "BROADCAST" in hinted._jdf.queryExecution().logical().toString().upper()
-    assert "BROADCAST" not in unhinted._jdf.queryExecution().logical().toString().upper()
+def test_same_model_from_differently_partitioned_texts(spark, small_dir):
+    texts = read_table(spark, small_dir, "statuses")
+    centres = [fit_text_clusters(df, k=4, max_iter=3).stages[-1].clusterCenters()
+               for df in (texts.coalesce(1), texts.repartition(7))]
+    assert all((a == b).all() for a, b in zip(*centres, strict=True))
 
 
 def test_work_folders_are_fresh_and_under_the_shared_root(spark):

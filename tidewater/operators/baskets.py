@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import bracket_label
-from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.session import ensure_checkpoint_dir
 
 
@@ -113,7 +112,7 @@ def association_rules(mining: BasketMining, min_confidence: float = 0.4) -> Data
     rules = (candidates.join(antecedents, "antecedent")
              .withColumn("confidence", F.col("freq_whole") / F.col("freq_x"))
              .where(F.col("confidence") >= min_confidence)
-             .join(broadcast_if_bounded(singles), "consequent"))
+             .join(singles, "consequent"))
     return rules.select(
         "antecedent", "consequent", "confidence",
         (F.col("confidence") / (F.col("freq_y") / F.lit(n))).alias("lift"),
@@ -137,7 +136,7 @@ def describe_rules(rules: DataFrame, lines: DataFrame) -> DataFrame:
     rule_items = (rules.select(F.explode(F.array_union("antecedent", F.array("consequent")))
                                .alias("stock_code")).distinct())
     described = item_descriptions(
-        lines.join(broadcast_if_bounded(rule_items), "stock_code", "left_semi"))
+        lines.join(rule_items, "stock_code", "left_semi"))
     keyed = rules.select("antecedent", "consequent", "confidence")
     left = (keyed.select("antecedent", "consequent",
                          F.posexplode("antecedent").alias("pos", "stock_code"))

@@ -18,8 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.partitioning import spread
+from tidewater.operators.partitioning import dealt_by_key
 from tidewater.operators.split import hash_split
+from tidewater.session import new_work_dir
 
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
@@ -73,10 +74,14 @@ def train_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], label
                      max_iter: int = 100, reg_param: float = 0.3,
                      elastic_net: float = 0.5) -> ClassifierRun:
     """Index labels on the whole table, split by ``key``, fit on the first part
-    and score the second.  Features are standardised inside the penalty."""
+    and score the second.  Features are standardised inside the penalty.
+
+    Scoring uses the saved and reloaded model: a freshly fitted one holds on to
+    the session through its training summary and cannot always be sent to tasks.
+    """
     labelled = assemble_features(index_labels(df, label_source), feature_cols)
     split = hash_split(labelled, [key], weights, seed)
-    train = spread(split.where(F.col("part") == "train")).persist()
+    train = dealt_by_key(split.where(F.col("part") == "train"), key).persist()
     try:
         model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                                    regParam=reg_param, elasticNetParam=elastic_net,
@@ -84,6 +89,9 @@ def train_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], label
                                    family="binomial").fit(train)
     finally:
         train.unpersist()
+    path = new_work_dir(df.sparkSession, "classifier")
+    save_model(model, path)
+    model = LogisticRegressionModel.load(path)
     test = split.where(F.col("part") == "test")
     scored = model.transform(test).select(
         key, "label", vector_to_array("probability")[1].alias("probability"),

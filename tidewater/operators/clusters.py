@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.records import json_record
 from tidewater.functions.text import BIGRAM_PATTERN, char_bigrams
-from tidewater.operators.partitioning import spread
+from tidewater.operators.partitioning import dealt_by_key
 
 NUM_FEATURES = 1000
 
@@ -71,7 +71,7 @@ def bucket_counts(texts: DataFrame, num_features: int = NUM_FEATURES) -> DataFra
     """``(status_id, n_grams, bucket_counts map<int,double>)``: hashed bigram
     counts, non-zero buckets only."""
     featurised = (PipelineModel(stages=featuriser_stages(num_features))
-                  .transform(spread(status_texts(texts))))
+                  .transform(dealt_by_key(status_texts(texts), "status_id")))
     return featurised.select(
         "status_id",
         F.size("grams").cast("bigint").alias("n_grams"),
@@ -92,7 +92,7 @@ def fit_text_clusters(texts: DataFrame, k: int = 10, max_iter: int = 40, seed: i
         stages.append(Normalizer(inputCol="features", outputCol="unit_features", p=2.0))
         features = "unit_features"
     featurised = (PipelineModel(stages=stages)
-                  .transform(spread(status_texts(texts))).select(features).persist())
+                  .transform(dealt_by_key(status_texts(texts), "status_id")).select(features).persist())
     try:
         kmeans = KMeans(featuresCol=features, predictionCol="cluster", k=k, maxIter=max_iter,
                         seed=seed, distanceMeasure="euclidean").fit(featurised)

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_bounded
 
 EVENT_LINK_COLUMNS = ("event_id", "day", "actor_code", "actor_name", "actor2_place",
                       "action_place", "source_url")
@@ -28,7 +27,7 @@ def describe_events(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Every event whose ``event_code`` has a dictionary entry, plus ``code`` and
     ``description``.  Exact string equality: '010' and '10' differ; null and
     unknown codes drop out.  The dictionary is broadcast when it is small."""
-    dictionary = broadcast_if_bounded(codes.select("code", "description"))
+    dictionary = codes.select("code", "description")
     return events.join(dictionary, events["event_code"] == dictionary["code"], "inner")
 
 
@@ -44,7 +43,7 @@ def top_event_types(events: DataFrame, codes: DataFrame, k: int = 10) -> DataFra
     is exact because dictionary codes are unique.
     """
     counts = _code_counts(events)
-    dictionary = broadcast_if_bounded(codes.select("code", "description"))
+    dictionary = codes.select("code", "description")
     joined = counts.join(dictionary, counts["event_code"] == dictionary["code"], "inner")
     return (joined.select("number", "code", "description")
             .orderBy(F.col("number").desc(), F.col("code").asc())
@@ -58,7 +57,7 @@ def top_event_types_by_actor(events: DataFrame, codes: DataFrame,
     types: ``(actor_code, rank, code, description, number)``."""
     counts = _code_counts(events.where(F.col("actor_code").isin(list(actor_codes))),
                           ["actor_code"])
-    dictionary = broadcast_if_bounded(codes.select("code", "description"))
+    dictionary = codes.select("code", "description")
     joined = counts.join(dictionary, counts["event_code"] == dictionary["code"], "inner")
     rank_window = Window.partitionBy("actor_code").orderBy(F.col("number").desc(),
                                                            F.col("code").asc())

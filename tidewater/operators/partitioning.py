@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread ``df`` over at least ``min_partitions`` partitions (default: the
-    session's parallelism) before CPU-heavy or iterated work.
+def dealt_by_key(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` to the session's number of shuffle partitions and
+    sorted in them, for work that is iterated or heavy per row.
 
-    A large input already arrives in many scan partitions and is returned
-    unchanged (no shuffle); a small, compact file that scans as one partition
-    would otherwise leave every core but one idle for each pass over it.
+    Which rows share a partition, and their order, depend on the keys alone, so
+    models that start from sampled rows do not change with the input's files or
+    the number of cores.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = [c for c, kind in df.dtypes if c != key and kind == "string"]
+    return df.repartition(partitions, key).sortWithinPartitions(key, *others)

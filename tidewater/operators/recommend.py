@@ -14,7 +14,6 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_bounded
 from tidewater.operators.split import hash_split
 from tidewater.session import ensure_checkpoint_dir
 
@@ -182,8 +181,8 @@ def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 1
         if pending.limit(1).count() == 0:
             break
         # later rounds only need the rated pairs of the (few) unfinished users
-        rated_pending = rated.join(broadcast_if_bounded(pending.select(
-            F.col("user_id").cast("bigint").alias("user_id"))), "user_id", "left_semi")
+        rated_pending = rated.join(pending.select(
+            F.col("user_id").cast("bigint").alias("user_id")), "user_id", "left_semi")
         fetch = min(fetch * growth, n_films)
     out = finished[0]
     for part in finished[1:]:
