@@ -6,6 +6,7 @@ kept as is.  The split is 60/40 by a seeded hash of ``patient_id``.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from tidewater.sources.tables import read_table
 
 SEED = 11
 
+_log = logging.getLogger(__name__)
+
 
 def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patients")
@@ -96,8 +99,12 @@ def classifier_confusion_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def classifier_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct hold-out predictions and the hold-out size."""
-    return cl.holdout_accuracy(patient_classifier(spark, data_dir).scored_test)
+    """Correct hold-out predictions and the hold-out size; the fitted
+    coefficients and intercept are logged."""
+    run = patient_classifier(spark, data_dir)
+    for name, value in run.coefficients(spark).toLocalIterator():
+        _log.info("%s: %g", name, value)
+    return cl.holdout_accuracy(run.scored_test)
 
 
 def majority_share(spark: SparkSession, data_dir: str) -> DataFrame:

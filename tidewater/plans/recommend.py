@@ -8,6 +8,7 @@ the corpus (or on all of it, for recommendations).
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -21,6 +22,8 @@ SPLIT_SEED = 11
 MODEL_SEED = 1
 RANK, MAX_ITER, REG_PARAM = 10, 3, 0.01
 
+_log = logging.getLogger(__name__)
+
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings")
@@ -123,8 +126,14 @@ def held_out_prediction_listing(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def personal_recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The person's own rated films with titles, own rating and prediction."""
-    return recommendation_report(spark, data_dir).personal
+    """The person's own rated films with titles, own rating and prediction.
+
+    The corpus profile and the model's hold-out error are logged on the way.
+    """
+    report = recommendation_report(spark, data_dir)
+    _log.info("rating corpus: %s", report.profile.first().asDict())
+    _log.info("hold-out error: %s", report.rmse.first().asDict())
+    return report.personal
 
 
 def rating_factor_listing(spark: SparkSession, data_dir: str) -> DataFrame:
