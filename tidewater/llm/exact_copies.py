@@ -113,9 +113,12 @@ def _rows(found: DataFrame) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text."""
-    kept = exact_copies(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
-            .dropDuplicates(["doc_id", "text"]))
+    def key(text: Column) -> dict[str, Column]:
+        return {"_kept_id": F.coalesce("doc_id", F.lit(-2**63)), "_kept_text": text}
+    kept = exact_copies(docs).where("kept").select(*(c.alias(n) for n, c in key(F.col("text_sha256")).items()))
+    keyed = docs.withColumns(key(sha256(F.coalesce("text", F.lit("")))))
+    keys = list(kept.columns)
+    return keyed.join(kept, keys, "left_semi").dropDuplicates(keys).select(*docs.columns)
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
