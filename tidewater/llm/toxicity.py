@@ -177,10 +177,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> Model:
-    """Fit on the labelled documents that are not held out."""
-    known = labels.select(F.col("doc_id").alias("labelled_id"), "toxic")
-    texts = docs.select("doc_id", "text").where(~held_out(F.col("doc_id")))
-    return fit(texts.join(known, texts["doc_id"] == known["labelled_id"]).select("text", "toxic"))
+    """Fit on labelled documents that are not held out.  Labels are drawn first,
+    so only their documents leave the scan."""
+    drawn = [labels.where((F.col("toxic") == label) & ~held_out(F.col("doc_id")))
+             .select(F.col("doc_id").alias("labelled_id"), "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+             for label, most in ((1, TOXIC_TEXTS), (0, ORDINARY_TEXTS))]
+    known = F.broadcast(drawn[0].union(drawn[1]))
+    return fit(docs.join(known, docs["doc_id"] == known["labelled_id"]).select("text", known["toxic"]))
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
