@@ -30,7 +30,8 @@ def test_preview_is_first_rows_by_id(spark, data_dir):
 
 def test_top_event_types_joins_after_counting(spark, data_dir):
     plan = news.top_event_types_report(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "TakeOrderedAndProject" in plan or "AdaptiveSparkPlan" in plan
+    assert "TakeOrderedAndProject" in plan
+    assert plan.index("Join") < plan.index("HashAggregate")  # the plan lists the last step first
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
 
 
