@@ -136,7 +136,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
     """Counts per kind, all spans, and a digest of the fixed-pattern spans by
     which two runs can be compared; one row per document."""
     found = secret_spans(docs)
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
