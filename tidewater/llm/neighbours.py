@@ -3,8 +3,9 @@
 Every tree halves the vectors along random directions.  A query walks all trees
 at once: one priority queue holds the branches it has not taken yet, nearest
 first, until the leaves it has reached hold enough vectors.  Those are compared
-exactly.  Trees are fitted on a sample and kept small; every vector is indexed,
-and leaves are compared in parallel, large ones in parts.
+exactly.  Trees are fitted on a sample and kept small; every vector is indexed.
+Vectors and queries are dealt to blocks, so that no leaf, however full, is one
+task's work, and a block returns only the best of all leaves that a query reached.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ LEAF_ROWS = 2_000
 #: Vectors a query reaches over all trees, as a multiple of all vectors.  High,
 #: for vectors without clusters; 0.1 or less does for well clustered ones.
 REACH = 1.6
-#: Rows and queries of a leaf compared in one task.
-PART_ROWS = 20_000
+#: Vectors and queries compared in one task, about.
+BLOCK_ROWS, BLOCK_QUERIES = 100_000, 500
 
 
 class Tree(NamedTuple):
@@ -84,6 +85,38 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def best_of_leaves(asked: np.ndarray, own: np.ndarray, visits: list[np.ndarray], ids: np.ndarray,
+                   rows: np.ndarray, leaf: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per query, identifiers and scores of the ``count`` best rows in the leaves
+    it visits.  ``own`` has the queries' identifiers, ``ids`` those of the rows,
+    ascending; ``leaf`` has the row's leaf in every tree, and leaves are numbered
+    through all trees."""
+    order = np.argsort(leaf, axis=0, kind="stable").T
+    held = [leaf[o, t] for t, o in enumerate(order)]
+    longest = np.sqrt(np.einsum("ij,ij->i", rows, rows).max())
+    for start in range(0, len(asked), 64):
+        block = asked[start: start + 64]
+        scores = np.full((len(block), len(rows)), -np.inf)
+        pairs = np.array([(v, i) for i, found in enumerate(visits[start: start + 64]) for v in found])
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        for part in np.split(pairs, np.flatnonzero(np.diff(pairs[:, 0])) + 1):
+            for order_, held_ in zip(order, held):
+                low, high = np.searchsorted(held_, [part[0, 0], part[0, 0] + 1])
+                if low < high:
+                    inside = order_[low:high]
+                    scores[part[:, 1][:, None], inside] = block[part[:, 1]] @ rows[inside].T
+        for i, vector in enumerate(block):
+            at = np.searchsorted(ids, own[start + i])
+            if at < len(ids) and ids[at] == own[start + i]:
+                scores[i, at] = -np.inf
+            least = np.partition(scores[i], -count)[-count] if len(rows) > count else -np.inf
+            near = np.flatnonzero((scores[i] >= least - 1e-12 * longest * np.linalg.norm(vector)) & (scores[i] > -np.inf))
+            # Summed in one order for every row, so that equal vectors tie.
+            exact = (rows[near] * vector).cumsum(1)[:, -1]
+            best = np.argsort(-exact, kind="stable")[:count]
+            yield ids[near[best]], exact[best]
+
+
 def nearest(vectors: DataFrame, is_query: Column, count: int = 20, reach: float = REACH, seed: int = 3) -> DataFrame:
     """The ``count`` nearest vectors by inner product for every query.
 
@@ -97,73 +130,69 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, reach: float
     spark = vectors.sparkSession
     schema = "query_id long, rank int, vec_id long, score double"
     good = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query"))
-    lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+        "vec_id", "embedding", is_query.alias("is_query"))
+    lengths = (good.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"))
+               .orderBy(F.desc("rows"), "n").first())
     if lengths is None:
         return spark.createDataFrame([], schema)
     good = good.where(F.size("embedding") == lengths["n"])
-    total = lengths["count"]
+    total = lengths["rows"]
     sample = np.array([r[0] for r in good.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id")
-                       .limit(min(SAMPLE, total)).toLocalIterator()])
+                       .limit(min(SAMPLE, total)).toLocalIterator()], float)
     depth = max(0, min(round(math.log2(total / LEAF_ROWS)), int(math.log2(max(16, len(sample)) / 16))))
     rng = np.random.default_rng(seed)
     forest = [grow(sample, depth, rng) for _ in range(TREES if depth else 1)]
 
+    def matrix(column: pd.Series) -> np.ndarray:
+        return np.vstack(column).astype(float, copy=False)
+
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found = np.vstack(batch["embedding"])
-                for t, tree in enumerate(forest):
-                    yield batch.assign(tree=t, leaf=leaves(tree, found))
+                found = matrix(batch["embedding"])
+                numbers = np.stack([leaves(tree, found) + (t << depth) for t, tree in enumerate(forest)], axis=1)
+                yield batch.assign(leaf=list(numbers.astype(np.int32)))
 
-    index = good.select("vec_id", "embedding").mapInPandas(place, "vec_id long, embedding array<double>, tree int, leaf int")
-    sizes = np.zeros((len(forest), 2**depth))
-    for r in index.groupBy("tree", "leaf").count().toLocalIterator():
-        sizes[r["tree"], r["leaf"]] = r["count"]
+    kind = good.schema["embedding"].dataType.simpleString()
+    index = good.select("vec_id", "embedding").mapInPandas(place, f"vec_id long, embedding {kind}, leaf array<int>")
+    sizes = np.zeros(len(forest) << depth)
+    for r in index.select(F.explode("leaf").alias("leaf")).groupBy("leaf").count().toLocalIterator():
+        sizes[r["leaf"]] = r["count"]
+    sizes = sizes.reshape(len(forest), -1)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found = np.vstack(batch["embedding"])
+                found = matrix(batch["embedding"])
                 margins = [found @ tree.directions.T - tree.middles for tree in forest]
-                visits = [(i, *leaf) for i in range(len(batch))
-                          for leaf in reached(forest, [m[i] for m in margins], sizes, reach * total)]
-                at, tree, leaf = np.array(visits).T
-                yield batch.iloc[at].assign(tree=tree, leaf=leaf)
+                yield batch.assign(visits=[
+                    np.array([(t << depth) + leaf for t, leaf in reached(forest, [m[i] for m in margins], sizes, reach * total)],
+                             np.int32) for i in range(len(batch))])
 
     queries = good.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").mapInPandas(
-        route, "query_id long, embedding array<double>, tree int, leaf int")
-    # A leaf's rows and queries are dealt to parts; each two parts meet once.
-    row_parts = int(max(1, -(-sizes.max() // PART_ROWS)))
-    query_parts = -(-good.where("is_query").count() // PART_ROWS) or 1
-    part = lambda column, parts: F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
-    each = lambda parts: F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-    index = index.withColumn("row_part", part("vec_id", row_parts)).withColumn("query_part", each(query_parts))
-    queries = queries.withColumn("query_part", part("query_id", query_parts)).withColumn("row_part", each(row_parts))
-    keys = ["tree", "leaf", "row_part", "query_part"]
+        route, f"query_id long, embedding {kind}, visits array<int>")
+    # Each block of rows meets each block of queries once.
+    row_blocks, query_blocks = -(-total // BLOCK_ROWS), max(1, -(-lengths["queries"] // BLOCK_QUERIES))
+    block = lambda column, blocks: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    index = index.withColumn("row_block", block("vec_id", row_blocks)).withColumn("query_block", each(query_blocks))
+    queries = queries.withColumn("query_block", block("query_id", query_blocks)).withColumn("row_block", each(row_blocks))
+    keys = ["row_block", "query_block"]
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("vec_id").sort_values("vec_id")
-        found = []
-        if len(asked) and len(rows):
-            matrix, ids = np.vstack(rows["embedding"]), rows["vec_id"].to_numpy()
-            for start in range(0, len(asked), 256):
-                block = asked.iloc[start: start + 256]
-                rough = np.vstack(block["embedding"]) @ matrix.T
-                for query, vector, scores in zip(block["query_id"], block["embedding"], rough):
-                    scores[ids == query] = -np.inf
-                    least = np.partition(scores, -count)[-count] if len(scores) > count else -np.inf
-                    near = np.flatnonzero((scores >= least - 1e-9 * abs(least)) & (scores > -np.inf))
-                    # Summed in one order for every row, so that equal vectors tie.
-                    exact = (matrix[near] * vector).cumsum(1)[:, -1]
-                    best = np.argsort(-exact, kind="stable")[:count]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near[best]], "score": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(asked) or not len(rows):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        found = list(best_of_leaves(matrix(asked["embedding"]), asked["query_id"].to_numpy(), list(asked["visits"]),
+                                    rows["vec_id"].to_numpy(), matrix(rows["embedding"]), np.vstack(rows["leaf"]), count))
+        return pd.DataFrame({"query_id": np.repeat(asked["query_id"].to_numpy(), [len(ids) for ids, _ in found]),
+                             "vec_id": np.concatenate([ids for ids, _ in found]),
+                             "score": np.concatenate([scores for _, scores in found])})
 
     found = queries.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return (found.dropDuplicates(["query_id", "vec_id"])
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))
 
