@@ -12,6 +12,7 @@ CASES = [
     (baskets.association_rule_listing, baskets.ASSOCIATION_RULES_SQL),
     (baskets.item_description_listing, baskets.ITEM_DESCRIPTIONS_SQL),
     (baskets.basket_rules_report, baskets.BASKET_RULES_REPORT_SQL),
+    (baskets.basket_offer_listing, baskets.BASKET_OFFERS_SQL),
 ]
 
 
@@ -78,3 +79,11 @@ def test_descriptions_by_an_order_column(spark):
         "invoice_no string, stock_code string, description string, seq int")
     got = {tuple(r) for r in mb.item_descriptions(lines, order_by="seq").collect()}
     assert got == {("a", "z"), ("b", "b")}
+
+
+def test_offers_are_what_the_basket_lacks(spark):
+    lines = _lines(spark, {"1": "abc", "2": "abc", "3": "ab", "4": "c", "5": "d"})
+    baskets_ = mb.build_baskets(lines)
+    got = {(r.invoice_no, r.stock_code, round(r.confidence, 6))
+           for r in mb.basket_offers(mb.mine_itemsets(spark, baskets_, 0.4), baskets_).collect()}
+    assert got == {("3", "c", 0.666667), ("4", "a", 0.666667), ("4", "b", 0.666667)}

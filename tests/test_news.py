@@ -2,6 +2,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, duck_connection, rows_of_duck, rows_of_spark
 from tidewater.operators import events as ev
+from tidewater.operators.relations import actor_pair_relations
 from tidewater.plans import news
 
 CASES = [
@@ -11,6 +12,7 @@ CASES = [
     (news.top_civilian_actors_report, news.TOP_CIVILIAN_ACTORS_SQL),
     (news.top_event_types_per_actor_report, news.TOP_EVENT_TYPES_BY_ACTOR_SQL),
     (news.top_civilian_actors_by_sql, news.TOP_CIVILIAN_ACTORS_SQL),
+    (news.actor_pair_relation_report, news.ACTOR_PAIR_RELATIONS_SQL),
 ]
 
 
@@ -60,3 +62,12 @@ def test_actor_code_match_is_exact(spark):
         events = events.withColumn(c, events.actor_code)
     got = sorted(r.event_id for r in ev.events_by_actor_code(events).collect())
     assert got == [1, 6]
+
+
+def test_actor_pairs_count_events_once_and_average_plain_numbers(spark):
+    rows = [(1, "A", "B", "3", "0.1"), (1, "A", "B", "3", "0.1"), (2, "A", "B", "1", "-0.1"), (3, "A", "B", None, "1e3"),
+            (4, "B", "A", "4", "7\n"), (5, "A", None, "4", "1"), (6, "A", "B ", "2", "-2.5")]
+    events = spark.createDataFrame([(i, "203001", *r) for i, *r in rows], "event_id long, month_year string, actor_code string, "
+                                   "actor2_code string, quad_class string, goldstein_scale string")
+    got = {tuple(r)[1:] for r in actor_pair_relations(events).collect()}
+    assert got == {("A", "B", 3, 1, 0.0), ("B", "A", 1, 1, None), ("A", "B ", 1, 0, -2.5)}

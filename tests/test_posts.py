@@ -1,7 +1,9 @@
+import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, duck_connection, rows_of_duck, rows_of_spark
 from tidewater.operators import posts as po
+from tidewater.operators.relations import mention_influence
 from tidewater.plans import posts
 
 CASES = [
@@ -66,3 +68,30 @@ def test_contains_filters_keep_whole_bodies(spark):
     df = _posts(spark, [("x@y.z", None), ("C#", None), (None, None)])
     assert [r.body for r in po.bodies_containing(df, "@").collect()] == ["x@y.z"]
     assert [r.body for r in po.bodies_containing(df, "#").collect()] == ["C#"]
+
+
+def test_influence_follows_mentions(spark, data_dir):
+    con = duck_connection(data_dir)
+    pairs = con.execute(r"""
+        SELECT author, handle, count(*) FROM (
+          SELECT DISTINCT id, lower(actor.preferred_username) AS author,
+                 lower(unnest(regexp_extract_all(object.body, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2))) AS handle FROM posts)
+        WHERE author <> handle GROUP BY author, handle""").fetchall()
+    names = sorted({name for a, b, _ in pairs for name in (a, b)})
+    place = {name: i for i, name in enumerate(names)}
+    weights = np.zeros((len(names), len(names)))
+    for a, b, n in pairs:
+        weights[place[a], place[b]] = n
+    total = weights.sum(1)
+    rank = np.full(len(names), 1 / len(names))
+    for _ in range(20):
+        passed = (rank / np.where(total, total, 1)) @ weights
+        rank = 0.15 / len(names) + 0.85 * (passed + rank[total == 0].sum() / len(names))
+    got = {r.handle: (r.mentioned_by, r.rank) for r in posts.mention_influence_report(spark, data_dir).collect()}
+    assert sorted(got) == names and sum(r for _, r in got.values()) == pytest.approx(1)
+    for name, i in place.items():
+        assert got[name] == ((weights[:, i] > 0).sum(), pytest.approx(rank[i], rel=1e-9))
+
+
+def test_influence_without_mentions_is_empty(spark):
+    assert mention_influence(_posts(spark, [("nobody", None), (None, None)])).count() == 0

@@ -1,5 +1,7 @@
 import json
 import os
+import subprocess
+import sys
 import time
 
 import numpy as np
@@ -13,6 +15,7 @@ from tidewater.functions.records import ISO_TIMESTAMP_FORMAT
 from tidewater.operators import clusters as tc
 from tidewater.plans import statuses as st
 from tidewater.sources.schemas import STATUSES
+from tidewater.streaming import activity
 from tidewater.streaming import archive as arc
 from tidewater.streaming import scoring
 
@@ -20,7 +23,8 @@ from tidewater.streaming import scoring
 @pytest.mark.parametrize("job,sql", [
     (st.status_text_listing, st.STATUS_TEXTS_SQL),
     (st.char_bigram_listing, st.CHAR_BIGRAMS_SQL),
-], ids=["texts", "bigrams"])
+    (st.hourly_language_activity_report, st.HOURLY_LANGUAGE_ACTIVITY_SQL),
+], ids=["texts", "bigrams", "activity"])
 def test_status_jobs_match_sql(spark, data_dir, job, sql):
     con = duck_connection(data_dir)
     assert_same_rows(rows_of_spark(job(spark, data_dir)), rows_of_duck(con, sql))
@@ -299,3 +303,42 @@ def test_json_feed_streams_back_the_records(spark, tmp_path):
     query.awaitTermination(120)
     got = sorted(map(tuple, spark.read.parquet(str(tmp_path / "sink")).collect()))
     assert got == sorted(map(tuple, spark.createDataFrame(rows, STATUSES).collect()))
+
+
+def test_activity_resumes_and_counts_repeated_deliveries_once(spark, tmp_path):
+    feed, counts = str(tmp_path / "feed"), str(tmp_path / "counts")
+    _write_batches(spark, feed, [_status_rows(0, 3), _status_rows(2, 3)])
+
+    def run():
+        stream = arc.read_file_stream(spark, feed, STATUSES, "parquet", glob="*.parquet", max_files_per_trigger=1)
+        activity.count_activity(stream, counts)
+        return [(r.lang, r.statuses) for r in activity.read_activity(spark, counts).collect()]
+
+    assert run() == [("en", 5)]
+    _write_batches(spark, str(tmp_path / "more"), [_status_rows(0, 7)])
+    os.replace(str(tmp_path / "more" / "part000.parquet"), f"{feed}/part500.parquet")
+    assert run() == [("en", 7)] == run()
+
+
+_LABEL_ELSEWHERE = """
+import sys
+from tidewater.plans import statuses
+from tidewater.session import build_session
+statuses.train_text_clusters_from_archive = None  # training would fail
+spark = build_session("local[2]")
+statuses.undeclared_language_label_listing(spark, sys.argv[1], sys.argv[2]).write.parquet(sys.argv[3])
+"""
+
+
+def test_languages_are_labelled_in_another_process(spark, data_root, tmp_path):
+    d, labeller, out = f"{data_root}/sf0.01", str(tmp_path / "labeller"), str(tmp_path / "out")
+    st.save_language_labeller(spark, d, labeller)
+    subprocess.run([sys.executable, "-c", _LABEL_ELSEWHERE, d, labeller, out], check=True, timeout=300)
+    got = spark.read.parquet(out).collect()
+    here = st.undeclared_language_label_listing(spark, d, labeller).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, here))
+    con = duck_connection(d)
+    want = con.execute("SELECT DISTINCT status_id FROM statuses WHERE text IS NOT NULL AND coalesce(lang, 'und') = 'und'").fetchall()
+    assert sorted((r.status_id,) for r in got) == sorted(want) and want
+    with pytest.raises(Exception, match="(?i)exist"):
+        st.undeclared_language_label_listing(spark, d, str(tmp_path / "missing"))

@@ -120,6 +120,24 @@ def association_rules(mining: BasketMining, min_confidence: float = 0.4) -> Data
     )
 
 
+def basket_offers(mining: BasketMining, baskets: DataFrame, min_confidence: float = 0.4) -> DataFrame:
+    """Products that the rules suggest for each basket and it does not hold yet:
+    ``(invoice_no, stock_code, confidence)``, with the best rule's confidence.
+
+    A rule meets only the baskets that hold the rarest item of its antecedent,
+    which are then checked for the other items.
+    """
+    rules = association_rules(mining, min_confidence).select("antecedent", "consequent", "confidence")
+    singles = mining.itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    keyed = (rules.withColumn("item", F.explode("antecedent")).join(singles, "item")
+             .groupBy("antecedent", "consequent", "confidence").agg(F.min_by("item", "freq").alias("item")))
+    applies = ((F.size(F.array_except("antecedent", "items")) == 0)
+               & ~F.array_contains("items", F.col("consequent")))
+    return (baskets.withColumn("item", F.explode("items")).join(keyed, "item").where(applies)
+            .groupBy("invoice_no", F.col("consequent").alias("stock_code"))
+            .agg(F.max("confidence").alias("confidence")))
+
+
 def labelled_itemsets(itemsets: DataFrame) -> DataFrame:
     """Itemsets as text labels such as ``[20725,POST]``: ``(label, freq)``."""
     return itemsets.select(bracket_label("items").alias("label"), "freq")

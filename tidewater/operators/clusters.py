@@ -120,6 +120,22 @@ def language_counts(assigned: DataFrame) -> DataFrame:
     return assigned.groupBy("cluster", "lang").agg(F.count(F.lit(1)).alias("n"))
 
 
+def cluster_languages(assigned: DataFrame) -> DataFrame:
+    """``(cluster, language)``: the most common declared language of each
+    cluster's members, 'und' aside; null if no member declares one."""
+    declared = assigned.withColumn("lang", F.when(F.col("lang") != "und", F.col("lang")))
+    return majority_language(declared).select("cluster", F.col("majority_lang").alias("language"))
+
+
+def label_undeclared(model: PipelineModel, languages: DataFrame, statuses: DataFrame) -> DataFrame:
+    """``(status_id, cluster, language)`` for each status with a text but no
+    declared language, once however often it was delivered."""
+    undeclared = (statuses.where(F.col("text").isNotNull() & (F.coalesce("lang", F.lit("und")) == "und"))
+                  .select("status_id", "text").dropDuplicates(["status_id"]))
+    return (assign_clusters(model, undeclared).join(languages, "cluster", "left")
+            .select("status_id", "cluster", "language"))
+
+
 def majority_language(assigned: DataFrame) -> DataFrame:
     """Per cluster: size, the most common non-null ``lang`` (ties to the smaller
     text) and its share of the members with a language:

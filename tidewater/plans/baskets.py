@@ -134,3 +134,21 @@ SELECT r.antecedent, r.consequent, al.antecedent_label,
 FROM rules r JOIN al ON al.antecedent = r.antecedent AND al.consequent = r.consequent
 JOIN d ON d.stock_code = r.consequent
 """
+
+
+def basket_offer_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every invoice, the products to offer next, with their descriptions."""
+    lines = _lines(spark, data_dir)
+    offers = mb.basket_offers(_mining(spark, data_dir), mb.build_baskets(lines), MIN_CONFIDENCE)
+    return (offers.join(mb.item_descriptions(lines), "stock_code")
+            .select("invoice_no", "stock_code", "description", "confidence"))
+
+
+BASKET_OFFERS_SQL = _RULES_SQL + f""",
+d AS ({_DESCRIPTIONS_SQL}),
+held AS (SELECT invoice_no, list(stock_code) AS items FROM b GROUP BY invoice_no)
+SELECT h.invoice_no, d.stock_code, d.description, max(r.confidence) AS confidence
+FROM held h JOIN rules r ON list_has_all(h.items, r.antecedent) AND NOT list_contains(h.items, r.consequent)
+JOIN d ON d.stock_code = r.consequent
+GROUP BY h.invoice_no, d.stock_code, d.description
+"""

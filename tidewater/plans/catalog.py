@@ -17,6 +17,7 @@ JOBS: dict[str, Job] = {
     "top_civilian_actors": news.top_civilian_actors_report,
     "top_civilian_actors_sql": news.top_civilian_actors_by_sql,
     "top_event_types_by_actor": news.top_event_types_per_actor_report,
+    "actor_pair_relations": news.actor_pair_relation_report,
     "news_event_preview": news.news_event_preview_report,
     "post_schema": posts.post_schema_report,
     "post_bodies": posts.post_body_listing,
@@ -29,6 +30,7 @@ JOBS: dict[str, Job] = {
     "posts_with_mentions": posts.posts_with_mentions_listing,
     "posts_with_hashtags": posts.posts_with_hashtags_listing,
     "mention_counts": posts.mention_counts_report,
+    "mention_influence": posts.mention_influence_report,
     "hashtag_counts": posts.hashtag_counts_report,
     "single_language_counts": posts.single_language_counts_report,
     "word_count": lines.word_count_report,
@@ -52,6 +54,7 @@ JOBS: dict[str, Job] = {
     "association_rules": baskets.association_rule_listing,
     "item_descriptions": baskets.item_description_listing,
     "basket_rules_report": baskets.basket_rules_report,
+    "basket_offers": baskets.basket_offer_listing,
     "patient_features": classify.patient_feature_listing,
     "label_index": classify.label_index_listing,
     "patient_split": classify.patient_split_listing,
@@ -78,6 +81,8 @@ JOBS: dict[str, Job] = {
     "assign_clusters": statuses.cluster_assignment_listing,
     "cluster_majority_language": statuses.cluster_majority_language_report,
     "cluster_language_counts": statuses.cluster_language_count_report,
+    "undeclared_language_labels": statuses.undeclared_language_label_listing,
+    "hourly_language_activity": statuses.hourly_language_activity_report,
     "stream_cluster_filter": statuses.stream_cluster_filter_listing,
     "stream_batch_preview": statuses.stream_batch_preview_listing,
 }

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import events as ev
+from tidewater.operators.relations import actor_pair_relations
 from tidewater.operators.views import sql_over_view
 from tidewater.sources.tables import read_table
 
@@ -110,6 +111,23 @@ WHERE rank <= 10
 """
 
 
+def actor_pair_relation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, who acts towards whom, how often, and how hostile or friendly."""
+    return actor_pair_relations(_events(spark, data_dir))
+
+
+ACTOR_PAIR_RELATIONS_SQL = """
+SELECT month_year, actor_code, actor2_code, count(*) AS events,
+       count(*) FILTER (WHERE quad_class IN ('3', '4')) AS conflicts,
+       CAST(sum(score) AS DOUBLE) / count(score) AS goldstein
+FROM (SELECT DISTINCT event_id, month_year, actor_code, actor2_code, quad_class,
+             CASE WHEN regexp_full_match(goldstein_scale, '-?[0-9]{1,9}([.][0-9]{1,6})?')
+                  THEN TRY_CAST(goldstein_scale AS DECIMAL(15, 6)) END AS score
+      FROM news_events WHERE actor_code IS NOT NULL AND actor2_code IS NOT NULL)
+GROUP BY month_year, actor_code, actor2_code
+"""
+
+
 def news_event_preview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 events by event id, for inspection."""
     return ev.preview(_events(spark, data_dir), n=100, order_by=["event_id"])

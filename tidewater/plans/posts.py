@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import posts as po
+from tidewater.operators.relations import mention_influence
 from tidewater.sources.tables import read_table, table_path
 
 
@@ -125,6 +126,11 @@ GROUP BY handle
 """
 
 
+def mention_influence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by influence: a mention counts for more from an influential account."""
+    return mention_influence(_posts(spark, data_dir))
+
+
 def hashtag_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of each extracted #tag."""
     return po.hashtag_counts(_posts(spark, data_dir))

@@ -17,6 +17,7 @@ from tidewater.operators import clusters as tc
 from tidewater.session import new_work_dir, shared_root
 from tidewater.sources.schemas import STATUSES
 from tidewater.sources.tables import read_table
+from tidewater.streaming import activity
 from tidewater.streaming import archive as arc
 from tidewater.streaming import scoring
 
@@ -148,6 +149,42 @@ def cluster_language_count_report(spark: SparkSession, data_dir: str) -> DataFra
                                                  keep=("lang",)))
 
 
+def save_language_labeller(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Train the text clusters and save them with their languages under ``path``,
+    from which other jobs and processes can label statuses."""
+    model = PipelineModel.load(train_text_cluster_model(spark, data_dir, f"{path}/model"))
+    members = tc.assign_clusters(model, _statuses(spark, data_dir), keep=("lang",))
+    tc.cluster_languages(members).write.parquet(f"{path}/languages")
+
+
+def undeclared_language_label_listing(spark: SparkSession, data_dir: str,
+                                      labeller_path: str | None = None) -> DataFrame:
+    """Statuses of undeclared language, labelled by their text cluster's language.
+
+    With ``labeller_path``, what another job saved there is loaded and nothing is
+    trained; a labeller that is missing or cannot be read is an error.
+    """
+    path = labeller_path or new_work_dir(spark, "language-labeller")
+    if labeller_path is None:
+        save_language_labeller(spark, data_dir, path)
+    return tc.label_undeclared(PipelineModel.load(f"{path}/model"), spark.read.parquet(f"{path}/languages"),
+                               _statuses(spark, data_dir))
+
+
+def hourly_language_activity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statuses per hour and language, counted from the stream."""
+    counts = new_work_dir(spark, "hourly-activity")
+    activity.count_activity(status_stream(spark, data_dir), counts)
+    return activity.read_activity(spark, counts)
+
+
+HOURLY_LANGUAGE_ACTIVITY_SQL = """
+SELECT date_trunc('hour', created_at) AS hour_start, coalesce(lang, 'und') AS lang,
+       count(DISTINCT status_id) AS statuses
+FROM statuses GROUP BY ALL
+"""
+
+
 def stream_cluster_filter_listing(spark: SparkSession, data_dir: str,
                                   cluster: int = CHOSEN_CLUSTER) -> DataFrame:
     """Score the status stream with the saved model and keep one cluster's records."""
