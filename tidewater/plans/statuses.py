@@ -179,7 +179,7 @@ def hourly_language_activity_report(spark: SparkSession, data_dir: str) -> DataF
 
 
 HOURLY_LANGUAGE_ACTIVITY_SQL = """
-SELECT date_trunc('hour', created_at) AS hour_start, coalesce(lang, 'und') AS lang,
+SELECT CAST(date_trunc('hour', created_at) AS TIMESTAMP) AS hour_start, coalesce(lang, 'und') AS lang,
        count(DISTINCT status_id) AS statuses
 FROM statuses GROUP BY ALL
 """
