@@ -87,12 +87,11 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     known_texts(spark, f"{work}/state").write.parquet(f"{work}/known")
     known = spark.read.parquet(f"{work}/known")
 
-    (texts.join(known.where("copies > 1").select("digest", "keep_id"), "digest")
-     .select("doc_id", "keep_id", "digest", "text").write.parquet(f"{work}/hits"))
-    hits = spark.read.parquet(f"{work}/hits")
-    kept = (hits.where(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest")
-            .agg(F.min("text").alias("kept_text")))
-    (hits.join(kept, "digest").where("text != kept_text").select("digest").distinct()
+    # Every task first drops the equal texts it reads, so many copies of one text
+    # never meet in one place.
+    (texts.join(known.where("copies > 1"), "digest", "left_semi").select("digest", "text")
+     .write.parquet(f"{work}/hits"))
+    (spark.read.parquet(f"{work}/hits").distinct().groupBy("digest").count().where("count > 1").select("digest")
      .write.parquet(f"{work}/clashes"))
     clashes = spark.read.parquet(f"{work}/clashes")
     if clashes.isEmpty():
