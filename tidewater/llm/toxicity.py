@@ -1,15 +1,19 @@
 """Score texts for toxicity by how well they compress.
 
 Two zstandard dictionaries are trained: one on ordinary texts, one on what
-toxic texts hold beyond ordinary ones.  A text is read in short overlapping
-windows; each is compressed with the ordinary dictionary alone and with both.
-A window that gets shorter only with the toxic dictionary speaks like toxic
-texts do.  The largest savings of a text, calibrated on labelled texts, give
-its score.
+toxic texts hold beyond ordinary ones.  A text is read in short windows; each
+is compressed with the ordinary dictionary alone and with both.  A window that
+gets shorter only with the toxic dictionary speaks like toxic texts do.  The
+largest savings of a text, calibrated on labelled texts, give its score.
+
+This is done twice: on letters, which finds toxic words in all their forms, and
+on whole words, which finds those made of ordinary syllables.
 """
 
 from __future__ import annotations
 
+import math
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -34,6 +38,13 @@ _GRAM = 5  # bytes; also the shortest match the compressor may use
 _GRAM_SHARE, _GRAM_RATIO, _PHRASE_SHARE = 0.02, 10, 0.03
 _ORDINARY_BYTES, _TOXIC_BYTES = 16_384, 2_048
 
+# Each word is written as 16 bytes of its own, so that only whole words match.
+_WORD, _WORD_BYTES = re.compile(r"[^\W\d_]+"), 16
+WINDOW_WORDS = 16
+# A word belongs to toxic texts if it is so many times more often in them, and
+# chance would do that with a log-probability below this.
+_WORD_RATIO, _WORD_EVIDENCE, _DICTIONARY_WORDS = 10, 9.0, 1000
+
 
 def plain(text: str | None) -> bytes:
     """Text with even spacing and words that start with a capital, so that the
@@ -88,6 +99,30 @@ def toxic_phrases(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
     return [b"\0".join(p for p in ps if texts_with[p] >= max(3, _PHRASE_SHARE * len(toxic))) for ps in found]
 
 
+def words(text: str | None) -> list[str]:
+    return _WORD.findall((text or "").lower())
+
+
+def word_codes(found: Iterable[str]) -> bytes:
+    from xxhash import xxh3_128_digest
+    return b"".join([xxh3_128_digest(word) for word in found])
+
+
+def toxic_words(toxic: Counter[str], ordinary: Counter[str], n_toxic: int, n_ordinary: int) -> list[str]:
+    """Words of toxic texts, clearest last.  The counters hold the number of
+    texts with each word."""
+    share = n_toxic / (n_toxic + n_ordinary)
+    evidence = {}
+    for word, k in toxic.items():
+        usual = ordinary[word]
+        if k / n_toxic >= _WORD_RATIO * usual / n_ordinary:
+            seen = k + usual
+            evidence[word] = (k * math.log(k / (seen * share))
+                              + (usual * math.log(usual / (seen * (1 - share))) if usual else 0.0))
+    clear = sorted((e, word) for word, e in evidence.items() if e >= _WORD_EVIDENCE)
+    return [word for _, word in clear[-_DICTIONARY_WORDS:]]
+
+
 def _trained(size: int, samples: Iterable[bytes]) -> bytes:
     """A dictionary of about ``size`` bytes; too few samples are taken as they are."""
     samples = [s for s in samples if len(s) >= 8]
@@ -97,37 +132,58 @@ def _trained(size: int, samples: Iterable[bytes]) -> bytes:
         return b"\0".join(samples)[:size]
 
 
+class Dictionaries(NamedTuple):
+    ordinary: bytes = b""
+    toxic: bytes = b""
+
+
 class Model(NamedTuple):
-    """Both dictionaries and the weights that turn savings into a score."""
-    ordinary: bytes
-    toxic: bytes
+    """Dictionaries of letters and of words, and the weights that turn savings
+    into a score."""
+    letters: Dictionaries
+    words: Dictionaries
     weights: tuple[float, ...]
 
 
-class Scorer:
-    def __init__(self, model: Model):
+class Savings:
+    """How much shorter windows get with the toxic dictionary."""
+
+    def __init__(self, dictionaries: Dictionaries, window: int, step: int):
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_GREEDY, min_match=_GRAM, window_log=17, hash_log=15, chain_log=15,
             search_log=6, write_content_size=0, write_checksum=0, write_dict_id=0)
-        self._weights = np.array(model.weights)
+        self._window, self._step = window, step
         self._ordinary, self._both = (
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
                 content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(content) >= 8 else None)
-            for content in (model.ordinary, model.toxic + model.ordinary))
+            for content in (dictionaries.ordinary, dictionaries.toxic + dictionaries.ordinary))
 
-    def features(self, text: bytes) -> tuple[float, float, float, float]:
-        """1, the two largest savings in bytes, and the log of the number of windows."""
+    def largest(self, data: bytes) -> tuple[int, int, int]:
+        """The two largest savings in bytes, and the number of windows."""
         first = second = count = 0
-        for start in range(0, max(1, len(text) - WINDOW // 2), WINDOW // 2):
-            window = text[start: start + WINDOW]
+        for start in range(0, max(1, len(data) - self._window + self._step), self._step):
+            window = data[start: start + self._window]
             saved = len(self._ordinary.compress(window)) - len(self._both.compress(window))
             count += 1
             if saved > second:
                 first, second = max(first, saved), min(first, saved)
-        return 1.0, min(first, 12), min(second, 12), float(np.log1p(count))
+        return first, second, count
+
+
+class Scorer:
+    def __init__(self, model: Model):
+        self._weights = np.array(model.weights)
+        self._letters = Savings(model.letters, WINDOW, WINDOW // 2)
+        self._words = Savings(model.words, WINDOW_WORDS * _WORD_BYTES, WINDOW_WORDS * _WORD_BYTES)
+
+    def features(self, text: str | None) -> tuple[float, ...]:
+        """1, the largest savings in letters and in words, and the log of the number of windows."""
+        first, second, count = self._letters.largest(plain(text))
+        word, next_word, _ = self._words.largest(word_codes(words(text)))
+        return (1.0, min(first, 12), min(second, 12), min(word, 24) / 8, min(next_word, 24) / 8, math.log1p(count))
 
     def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.dot(self._weights, self.features(plain(text))))))
+        return float(1 / (1 + np.exp(-np.dot(self._weights, self.features(text)))))
 
 
 def _calibrated(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
@@ -151,14 +207,25 @@ def fit(labelled: DataFrame) -> Model:
     for label, most in ((1, TOXIC_TEXTS), (0, ORDINARY_TEXTS)):
         sample = (labelled.where((F.col("toxic") == label) & (F.length("text") <= LONGEST_SAMPLE))
                   .select("text").orderBy(F.xxhash64("text"), "text").limit(most))
-        texts[label] = [plain(r["text"]) for r in sample.toLocalIterator()]
-    if not texts[0] or not texts[1]:
-        return Model(b"", b"", (4.0 if texts[1] else -4.0, 0.0, 0.0, 0.0))
-    ordinary = _trained(_ORDINARY_BYTES, (t[i: i + 128] for t in texts[0] for i in range(0, len(t), 128)))
-    toxic = _trained(_TOXIC_BYTES, toxic_phrases(texts[1], texts[0]))
-    scorer = Scorer(Model(ordinary, toxic, (0.0,) * 4))
-    x = np.array([scorer.features(t) for label in (1, 0) for t in texts[label]])
-    return Model(ordinary, toxic, _calibrated(x, np.repeat([1.0, 0.0], [len(texts[1]), len(texts[0])])))
+        texts[label] = [r["text"] for r in sample.toLocalIterator()]
+    return fit_texts(texts[1], texts[0])
+
+
+def fit_texts(toxic: list[str], ordinary: list[str]) -> Model:
+    """Dictionaries and weights from toxic and ordinary texts."""
+    if not toxic or not ordinary:
+        return Model(Dictionaries(), Dictionaries(), (4.0 if toxic else -4.0, 0.0, 0.0, 0.0, 0.0, 0.0))
+    plain_toxic, plain_ordinary = [plain(t) for t in toxic], [plain(t) for t in ordinary]
+    letters = Dictionaries(
+        _trained(_ORDINARY_BYTES, (t[i: i + 128] for t in plain_ordinary for i in range(0, len(t), 128))),
+        _trained(_TOXIC_BYTES, toxic_phrases(plain_toxic, plain_ordinary)))
+    in_toxic, in_ordinary = (Counter(w for t in texts for w in set(words(t))) for texts in (toxic, ordinary))
+    usual = sorted(in_ordinary, key=lambda w: (in_ordinary[w], w))[-_DICTIONARY_WORDS:]
+    whole = Dictionaries(word_codes(usual),
+                         word_codes(toxic_words(in_toxic, in_ordinary, len(toxic), len(ordinary))))
+    scorer = Scorer(Model(letters, whole, (0.0,) * 6))
+    x = np.array([scorer.features(t) for t in toxic + ordinary])
+    return Model(letters, whole, _calibrated(x, np.repeat([1.0, 0.0], [len(toxic), len(ordinary)])))
 
 
 def toxicity(text: Column, model: Model) -> Column:
