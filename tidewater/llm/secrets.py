@@ -33,28 +33,34 @@ BASE_KINDS = KINDS[:3]
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 
-#: Least bits per character of a window, by the class of the whole string.  A
-#: window of 20 has at most 4.32 bits; hexadecimal digits reach about 3.3 and
-#: mixed letters and digits about 4.0 when drawn at random.
-ENTROPY_LIMITS = {"hex": 3.0, "upper": 3.7, "mixed": 3.6}
+#: Least bits per character of a window, by the class of the string.  Of windows
+#: drawn at random from the smallest alphabet of a class, 1 in 200 is below: 16
+#: hexadecimal digits, the 32 signs of base32 for letters of one case, 52 letters
+#: of both cases, 62 letters and digits.
+ENTROPY_LIMITS = {"hex": 2.82, "lower": 3.28, "upper": 3.28, "letters": 3.52, "mixed": 3.58}
 
 #: Forms of strings that are evenly spread but no secrets.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}",  # UUIDs
     r"[0-9=_/+-]+",  # numbers, dates and rules
-    r"[A-Za-z]?[a-z]*([/_=+-][A-Za-z]?[a-z]*)*[0-9]{0,4}",  # words, also joined as in paths and slugs
+    # Words, also joined as in paths, slugs and names in code.
+    r"[A-Za-z]?+[a-z]*+([A-Z][a-z]{2,})*+([/_=+-][A-Za-z]?+[a-z]*+([A-Z][a-z]{2,})*+)*+[0-9]{0,4}",
+    r"[A-Z]{1,15}([/_=+-][A-Z]{0,15})*[0-9]{0,4}",
     r".*(EXAMPLE|example|placeholder|xxxx).*",
 )
 
 
 def character_class(string: str) -> str | None:
-    """``hex``, ``upper`` or ``mixed`` for strings with digits among letters;
-    None for all others, which keys rarely are."""
-    if not any(c.isdigit() for c in string):
-        return None
-    if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", string):
-        return "hex"
-    return "mixed" if any(c.islower() for c in string) else "upper"
+    """The key of ``ENTROPY_LIMITS`` for a string; None for one without letters or
+    with small letters alone, which is a number or a word."""
+    digits = any(c.isdigit() for c in string)
+    if digits and re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", string):
+        return None if string.isdigit() else "hex"
+    if string.islower():
+        return "lower" if digits else None
+    if string.isupper():
+        return "upper"
+    return ("mixed" if digits else "letters") if any(c.isalpha() for c in string) else None
 
 
 def even_windows(string: str, limit: float, window: int = WINDOW) -> Iterator[tuple[int, int]]:
