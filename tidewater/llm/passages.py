@@ -5,7 +5,9 @@ and a word starts a new chunk if its hash is the lowest among its neighbours.
 An insertion moves the cuts next to it only, so a passage is cut the same way
 wherever it stands, and equal chunks have equal digests.  A digest covers a
 chunk and the next one, so chunks count only in the order in which they stood
-before.  A long enough run of repeated chunks is a repeated passage.
+before.  Around a run of repeated chunks, the text is compared with that around
+the first copy, word by word up to where they part.  A long enough run is a
+repeated passage.
 """
 
 from __future__ import annotations
@@ -23,9 +25,15 @@ from tidewater.sources.tables import table_path
 
 #: A chunk starts at the lowest hash among this many words on either side.
 REACH = 3
-#: Repeated words in a row that make a passage.  Up to some 25 words at its
-#: edges share a chunk with what surrounds it, so passages of 50 words are found.
-MIN_WORDS = 20
+#: Where a phrase of up to ``REACH`` words repeats, hashes only tie, and a chunk
+#: starts every so many words; a multiple of each such phrase's length.
+REPEATED_WORDS = 12
+#: Repeated words in a row that make a passage.
+MIN_WORDS = 50
+#: Words compared at either edge of a run of repeated chunks, from the last two
+#: chunks on.  The copies part within the next chunk, or a few words after it;
+#: chunks have 7 words on average.
+AROUND = 60
 
 _GEAR = np.random.default_rng(20).integers(0, 2**32, 256, dtype=np.uint32)
 
@@ -52,9 +60,23 @@ def cut_text(data: np.ndarray) -> np.ndarray:
     # The hash of the bytes before a word and of its first letter.
     hashes = np.pad(gear_hashes(data)[words].astype(np.int64), REACH, constant_values=2**32)
     here = hashes[REACH: -REACH]
-    lowest = np.ones(len(words), bool)
-    for k in range(1, REACH + 1):
-        lowest &= (here < hashes[REACH - k: -REACH - k]) & (here <= hashes[REACH + k: len(hashes) - REACH + k])
+    lowest, tied, period = np.ones(len(words), bool), np.ones(len(words), bool), np.zeros(len(words), np.int64)
+    for k in range(REACH, 0, -1):
+        before, after = hashes[REACH - k: -REACH - k], hashes[REACH + k: len(hashes) - REACH + k]
+        lowest &= (here < before) & (here <= after)
+        tied &= (here <= before) & (here <= after)
+        period[here == before] = k
+    # The oldest bytes hardly count in a hash, so equal ones are checked.
+    again = np.flatnonzero(period)
+    here, before = words[again], words[again - period[again]]
+    same = before >= 15
+    for k in range(16):
+        same &= data[here - k] == data[before - k]
+    period[again[~same]] = 0
+    place = np.arange(len(words))
+    place -= np.maximum.accumulate(np.where(period == 0, place, 0))  # in the stretch of repeated phrases
+    # A stretch can start with a cut; half a length on, that chunk differs from all others.
+    lowest |= tied & (place > REACH) & ((place + REPEATED_WORDS // 2) % REPEATED_WORDS < period)
     lowest[0] = True
     starts = words[lowest]
     starts[0] = 0
@@ -92,10 +114,75 @@ def text_chunks(docs: DataFrame) -> DataFrame:
             .mapInArrow(cut, "doc_id long, start long, length long, digest long"))
 
 
-def passages_of(text: bytes, chunks: list[dict]) -> list[tuple[int, int, int]]:
-    """``(start, end, words)`` of each run of repeated chunks with enough words."""
+def edges_of(doc_id: int, chunks: list[dict]) -> list[tuple[int, int, int, int, int, int]]:
+    """What to compare at both edges of each run of repeated chunks: ``(start, end,
+    after, here, first_id, first_at)``, the run, the side, and the place from which
+    on the text is compared, here and in the first copy.
+
+    The first copies of both edges can lie apart, as where a phrase repeats, so
+    each edge is also looked for next to the first copy of the other one.  A phrase
+    said over and over is no copy of itself: chunks are left out if their first
+    copy reaches into the run they are in."""
+    runs: list[list] = []
+    chain = reached = -1
+    for c in sorted(chunks, key=lambda c: (c["start"], c["length"])):
+        start, end = c["start"], c["start"] + c["length"]
+        if start > reached:
+            chain = start
+        reached = max(reached, end)
+        if c["first_id"] == doc_id and c["first_start"] + c["length"] > chain:
+            continue
+        if not runs or start > runs[-1][1]:
+            runs.append([start, end, c, c])
+        elif end > runs[-1][1]:
+            runs[-1][1], runs[-1][3] = end, c
+    edges = []
+    for start, end, low, high in runs:
+        for after, here in enumerate((start + low["length"], high["start"])):
+            places = {(c["first_id"], c["first_start"] + here - c["start"]) for c in (low, high)}
+            edges += [(start, end, after, here, *place) for place in places if place[1] >= 0]
+    return edges
+
+
+def words_around(text: bytes, at: int, after: bool) -> bytes:
+    """Up to ``AROUND`` whole words of ``text`` next to a place, with the spaces
+    between them."""
+    size = 16 * AROUND
+    while True:
+        part = text[at: at + size] if after else text[max(0, at - size): at]
+        words = part.split(None, AROUND) if after else part.rsplit(None, AROUND)
+        if len(words) > AROUND:
+            rest = len(words[-1] if after else words[0])
+            return part[:len(part) - rest] if after else part[rest:]
+        if size >= len(text):
+            return part
+        size *= 4
+
+
+def equal_words(a: bytes, b: bytes) -> int:
+    """Bytes at the start of both texts that are equal up to the end of a word."""
+    size = min(len(a), len(b))
+    equal = next((i for i in range(size) if a[i] != b[i]), size)
+    if not (a[equal: equal + 1].strip() or b[equal: equal + 1].strip()):
+        return equal
+    while equal and not a[equal - 1: equal].isspace():
+        equal -= 1
+    return equal
+
+
+def passages_of(text: bytes, edges: list[dict]) -> list[tuple[int, int, int]]:
+    """``(start, end, words)`` of each repeated run with enough words, given its
+    edges and what stands there in the first copy."""
+    stretches = []
+    for e in edges:
+        start, end, here, around = e["start"], e["end"], e["here"], e["around"]
+        if e["after"]:
+            end = max(end, here + equal_words(text[here: here + len(around) + 1], around))
+        else:
+            start = min(start, here - equal_words(text[max(0, here - len(around) - 1): here][::-1], around[::-1]))
+        stretches.append((start, end))
     runs: list[list[int]] = []
-    for start, end in sorted((c["start"], c["start"] + c["length"]) for c in chunks):
+    for start, end in sorted(stretches):
         if runs and start <= runs[-1][1]:
             runs[-1][1] = max(end, runs[-1][1])
         else:
@@ -123,17 +210,50 @@ def without_passages(docs: DataFrame) -> DataFrame:
              .where("first != last").select("digest", "first"))
     repeated = (chunks.join(first, "digest").where(here != F.col("first"))
                 .groupBy(F.col("doc_id").alias("chunked_id"))
-                .agg(F.collect_set(F.struct("start", "length")).alias("chunks")))
+                .agg(F.collect_set(F.struct("start", "length", F.col("first.doc_id").alias("first_id"),
+                                            F.col("first.start").alias("first_start"))).alias("chunks")))
+    names = ["chunked_id", "start", "end", "after", "here", "first_id", "first_at"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+
+    def find_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(doc.as_py(), *edge) for doc, chunks in zip(*batch.columns) for edge in edges_of(doc.as_py(), chunks.as_py())]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+
+    (repeated.mapInArrow(find_edges, "chunked_id long, start long, end long, after int, here long, first_id long, first_at long")
+     .write.parquet(f"{work}/edges"))
+    edges = spark.read.parquet(f"{work}/edges")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    asked = (edges.select("first_id", "first_at", "after").distinct().groupBy(F.col("first_id").alias("asked_id"))
+             .agg(F.collect_list(F.struct("first_at", "after")).alias("places")))
+
+    def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc, text, places in zip(*batch.columns):
+                if places.is_valid:
+                    data = text.as_py().encode()
+                    rows += [(doc.as_py(), p["first_at"], p["after"], words_around(data, p["first_at"], p["after"]))
+                             for p in places.as_py()]
+            if rows:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
+                    ["first_id", "first_at", "after", "around"])
+
+    around = (texts.join(asked, texts["doc_id"] == asked["asked_id"], "left").select("doc_id", "text", "places")
+              .mapInArrow(look_around, "first_id long, first_at long, after int, around binary"))
+    compared = (edges.join(around, ["first_id", "first_at", "after"]).groupBy("chunked_id")
+                .agg(F.collect_set(F.struct("start", "end", "after", "here", "around")).alias("edges")))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed, spans = [], [], []
-            for text, chunks in zip(batch.column("text"), batch.column("chunks")):
-                text, chunks = text.as_py(), chunks.as_py()
-                data, rest, last, places = text.encode() if chunks else b"", [], 0, []
-                found = passages_of(data, chunks or [])
+            for text, edges in zip(batch.column("text"), batch.column("edges")):
+                text, edges = text.as_py(), edges.as_py()
+                data, rest, last, places = text.encode() if edges else b"", [], 0, []
+                found = passages_of(data, edges or [])
                 for a, b, _ in found:
                     rest.append(data[last:a])
                     start = (places[-1]["end"] if places else 0) + len(rest[-1].decode())
@@ -145,7 +265,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64()),
                                               pa.array(spans, kind)], ["doc_id", "text", "removed_words", "passages"])
 
-    return (texts.join(repeated, texts["doc_id"] == repeated["chunked_id"], "left").select("doc_id", "text", "chunks")
+    return (texts.join(compared, texts["doc_id"] == compared["chunked_id"], "left").select("doc_id", "text", "edges")
             .mapInArrow(remove, "doc_id long, text string, removed_words long, passages array<struct<start:long,end:long>>"))
 
 
