@@ -6,8 +6,10 @@ is compressed with the ordinary dictionary alone and with both.  A window that
 gets shorter only with the toxic dictionary speaks like toxic texts do.  The
 largest savings of a text, calibrated on labelled texts, give its score.
 
-This is done twice: on letters, which finds toxic words in all their forms, and
-on whole words, which finds those made of ordinary syllables.
+On letters, this finds toxic words in all their forms.  Those made of ordinary
+syllables are found by a second pair of dictionaries, which are not trained: they
+list whole words, selected by how much more often toxic texts use them, and the
+compressor only looks them up.
 """
 
 from __future__ import annotations
