@@ -194,8 +194,10 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     work = new_work_dir(spark, "periodic")
     periodic_runs(docs).write.parquet(f"{work}/runs")
+    # Merged at every size: one document in ten with a run makes a table that soon
+    # outgrows the executors it would be sent to.
     runs = spark.read.parquet(f"{work}/runs").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "runs")
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "runs").hint("merge")
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("_text_hash"))
     both = texts.join(runs, texts["doc_id"].eqNullSafe(runs["_id"]) & (texts["_text_hash"] == runs["_hash"]), "left")
     kind = runs.schema["runs"].dataType.simpleString()
