@@ -32,7 +32,7 @@ SCALE = 1_000_000_000
 #: Distinct terms that a task gathers before it hands their counts on.
 GATHERED = 500_000
 #: Entries of the term index, and of the table of source pairs, in one task.
-BLOCK_ENTRIES, BLOCK_PAIRS = 2_000_000, 4_000_000
+BLOCK_ENTRIES, BLOCK_PAIRS = 500_000, 4_000_000
 
 #: Bytes as they count in terms: A-Z as a-z, other ASCII characters part terms.
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
