@@ -1,12 +1,14 @@
-"""Who deals with whom: monthly relations between news actors, and the influence
-of social accounts that mention each other."""
+"""Who deals with whom: monthly relations and episodes of conflict between news
+actors, and the influence of social accounts that mention each other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewater.functions.text import mentions
+from tidewater.functions.times import compact_day
 from tidewater.operators.posts import BODY
 from tidewater.session import ensure_checkpoint_dir
 
@@ -32,6 +34,31 @@ def actor_pair_relations(events: DataFrame) -> DataFrame:
                  F.try_divide(F.sum("score").cast("double"), F.count("score")).alias("goldstein")))
 
 
+def conflict_episodes(events: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """When two actors were in conflict: ``(actor_a, actor_b, start_day, end_day,
+    conflict_days, events)``.
+
+    It does not matter who acted.  An episode goes on while the next day with a
+    conflict event is at most ``quiet_days`` later.  Events without two different
+    actors or a real day are left out, and one delivered twice counts once.
+    Events are counted per pair and day first, so a busy pair is a few rows.
+    """
+    both = F.col("actor_code"), F.col("actor2_code")
+    known = (events.where(F.col("quad_class").isin(*CONFLICT_CLASSES) & (both[0] != both[1]))
+             .select("event_id", F.least(*both).alias("actor_a"), F.greatest(*both).alias("actor_b"),
+                     compact_day(F.col("day")).alias("day"))
+             .where(F.col("day").isNotNull()).dropDuplicates(["event_id"]))
+    days = known.groupBy("actor_a", "actor_b", "day").agg(F.count(F.lit(1)).alias("events"))
+    in_order = Window.partitionBy("actor_a", "actor_b").orderBy("day")
+    pause = F.coalesce(F.date_diff("day", F.lag("day").over(in_order)), F.lit(0))
+    return (days.withColumn("pause", pause)
+            .withColumn("episode", F.count_if(F.col("pause") > quiet_days).over(in_order))
+            .groupBy("actor_a", "actor_b", "episode")
+            .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"),
+                 F.count(F.lit(1)).alias("conflict_days"), F.sum("events").alias("events"))
+            .drop("episode"))
+
+
 def mention_influence(posts: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """Rank accounts by who mentions them: ``(handle, mentioned_by, rank)``.
 

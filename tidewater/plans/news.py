@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import events as ev
-from tidewater.operators.relations import actor_pair_relations
+from tidewater.operators.relations import actor_pair_relations, conflict_episodes
 from tidewater.operators.views import sql_over_view
 from tidewater.sources.tables import read_table
 
@@ -128,6 +128,23 @@ GROUP BY month_year, actor_code, actor2_code
 """
 
 
+def conflict_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of conflict between two actors: when each began and ended, and how intense it was."""
+    return conflict_episodes(_events(spark, data_dir))
+
+
+CONFLICT_EPISODES_SQL = """
+WITH e AS (SELECT DISTINCT event_id, least(actor_code, actor2_code) AS actor_a, greatest(actor_code, actor2_code) AS actor_b,
+                  CAST(try_strptime(day, '%Y%m%d') AS DATE) AS day
+           FROM news_events WHERE quad_class IN ('3', '4') AND actor_code <> actor2_code AND regexp_full_match(day, '[0-9]{8}')),
+d AS (SELECT actor_a, actor_b, day, count(*) AS events FROM e WHERE day IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, coalesce(day - lag(day) OVER w > 7, true) AS starts FROM d WINDOW w AS (PARTITION BY actor_a, actor_b ORDER BY day)),
+n AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY actor_a, actor_b ORDER BY day) AS episode FROM s)
+SELECT actor_a, actor_b, min(day) AS start_day, max(day) AS end_day, count(*) AS conflict_days, CAST(sum(events) AS BIGINT) AS events
+FROM n GROUP BY actor_a, actor_b, episode
+"""
+
+
 def news_event_preview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 events by event id, for inspection."""
     return ev.preview(_events(spark, data_dir), n=100, order_by=["event_id"])

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import posts as po
 from tidewater.operators.relations import mention_influence
+from tidewater.session import new_work_dir
+from tidewater.sources.schemas import POSTS
 from tidewater.sources.tables import read_table, table_path
+from tidewater.streaming import trends
+from tidewater.streaming.archive import read_file_stream
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,3 +158,23 @@ SELECT language, count(*) AS number FROM (
   SELECT unnest(object.actor.languages) AS language FROM posts)
 WHERE language IS NOT NULL GROUP BY language
 """
+
+
+def trending_hashtag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every day, the ten hashtags whose use grew most within a week, from the post stream."""
+    work = new_work_dir(spark, "trending-hashtags")
+    trends.rank_hashtags(read_file_stream(spark, data_dir, POSTS, glob="posts.parquet"), work)
+    return trends.read_ranking(spark, work)
+
+
+TRENDING_HASHTAGS_SQL = r"""
+WITH p AS (SELECT DISTINCT id, CAST(TRY_CAST(posted_time AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day, object.body AS body FROM posts
+           WHERE regexp_full_match(posted_time, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d([.]\d+)?(Z|[+-]\d\d:\d\d)')),
+t AS (SELECT DISTINCT id, day, lower(unnest(regexp_extract_all(body, '(^|[^\p{L}\p{Nd}_])#([\p{L}\p{Nd}_]+)', 2))) AS tag FROM p),
+c AS (SELECT day, tag, count(*) AS posts FROM t WHERE day IS NOT NULL GROUP BY ALL),
+s AS (SELECT d.day, c.tag, CAST(coalesce(sum(c.posts) FILTER (d.day - c.day < 7), 0) AS BIGINT) AS posts,
+             CAST(coalesce(sum(c.posts) FILTER (d.day - c.day >= 7), 0) AS BIGINT) AS before
+      FROM (SELECT DISTINCT day FROM c) d JOIN c ON c.day BETWEEN d.day - 13 AND d.day GROUP BY ALL)
+SELECT day, CAST(row_number() OVER w AS INT) AS rank, tag, posts, before, posts - before AS rise FROM s WHERE posts > before
+WINDOW w AS (PARTITION BY day ORDER BY posts - before DESC, posts DESC, tag) QUALIFY row_number() OVER w <= 10
+"""
