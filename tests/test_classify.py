@@ -105,3 +105,46 @@ def test_scoring_works_after_an_observed_write(spark, small_dir, tmp_path):
     assert classify.classifier_prediction_listing(spark, small_dir).count() > 0
     assert classify.classifier_confusion_report(spark, small_dir).count() == 4
     assert classify.classifier_holdout_report(spark, small_dir).first().total > 0
+
+
+def _area(scored):
+    """The chance that a row with label 1 scores higher than one with label 0, over all pairs."""
+    ones, zeros = ([p for p, label in scored if label == wanted] for wanted in (1.0, 0.0))
+    return sum((a > b) + 0.5 * (a == b) for a in ones for b in zeros) / (len(ones) * len(zeros))
+
+
+def test_selection_by_cross_validation(spark, data_root):
+    """Areas equal a comparison of all pairs, and hold-out patients don't change the choice."""
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.split import hash_split, unit_hash
+
+    patients = spark.read.parquet(f"{data_root}/sf0.001/patients.parquet")
+    options = {"penalties": (0.01, 0.3), "mixings": (0.0, 1.0)}
+    found = cl.select_classifier(patients, "patient_id", PATIENT_FEATURES, "diabet", **options)
+    assert [(s.penalty, s.mixing) for s in found] == [(p, m) for p in (0.01, 0.3) for m in (0.0, 1.0)]
+    assert [s for s in found if s.chosen] == [max(found, key=lambda s: (s.cv_auc, s.penalty, s.mixing))]
+
+    labelled = cl.assemble_features(cl.index_labels(patients, "diabet"), PATIENT_FEATURES)
+    split = hash_split(labelled, ["patient_id"], (0.6, 0.4), 11).withColumn("fold", F.floor(unit_hash(["patient_id"], 12) * 5))
+    train, test = split.where("part = 'train'"), split.where("part = 'test'")
+
+    def area(fitted_on, scored):
+        model = cl._classifier(100, regParam=0.3, elasticNetParam=0.0).fit(fitted_on)
+        return _area([(r.probability[1], r.label) for r in model.transform(scored).select("probability", "label").collect()])
+
+    ridge = found[2]
+    assert abs(ridge.test_auc - area(train, test)) < 1e-3
+    folds = [area(train.where(F.col("fold") != k), train.where(F.col("fold") == k)) for k in range(5)]
+    assert abs(ridge.cv_auc - sum(folds) / 5) < 1e-3
+
+    spoilt = patients.join(test.select("patient_id", F.lit(1).alias("held_out")), "patient_id", "left").withColumn(
+        "glucose", F.when(F.col("held_out") == 1, 0).otherwise(F.col("glucose"))).drop("held_out")
+    again = cl.select_classifier(spoilt, "patient_id", PATIENT_FEATURES, "diabet", **options)
+    assert [round(s.cv_auc, 6) for s in again] == [round(s.cv_auc, 6) for s in found]
+    assert any(abs(a.test_auc - b.test_auc) > 1e-6 for a, b in zip(again, found))
+
+
+def test_selection_report_rows(spark, data_root):
+    rows = classify.classifier_selection_report(spark, f"{data_root}/sf0.001").collect()
+    assert len({(r.penalty, r.mixing) for r in rows}) == 9 and sum(r.chosen for r in rows) == 1

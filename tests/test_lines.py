@@ -96,5 +96,16 @@ def test_raw_text_files_parse_without_line_numbers(spark, tmp_path):
 
 
 def test_catalog_lists_every_job():
+    """Every report or listing that only needs a session and a data folder has a name."""
+    import importlib
+    import inspect
+    import pkgutil
+
+    from tidewater import plans
     from tidewater.plans.catalog import JOBS
-    assert len(JOBS) == len(set(JOBS.values())) == 69
+    assert len(JOBS) == len(set(JOBS.values()))
+    modules = [importlib.import_module(f"tidewater.plans.{m.name}") for m in pkgutil.iter_modules(plans.__path__)]
+    jobs = {f for m in modules for name, f in inspect.getmembers(m, inspect.isfunction)
+            if f.__module__ == m.__name__ and name.endswith(("_report", "_listing"))
+            and f.__annotations__["return"] == "DataFrame"}
+    assert jobs <= set(JOBS.values())

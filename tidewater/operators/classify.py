@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.partitioning import dealt_by_key
-from tidewater.operators.split import hash_split
+from tidewater.operators.split import hash_split, unit_hash
 from tidewater.session import new_work_dir
 
 
@@ -69,29 +71,80 @@ class ClassifierRun:
         return spark.range(1).select(F.inline(F.array(*entries)))
 
 
+class _StoredRegression(LogisticRegression):
+    """Returns the saved and reloaded model: a freshly fitted one holds on to the
+    session through its training summary and cannot always be sent to tasks."""
+
+    def _fit(self, dataset: DataFrame) -> LogisticRegressionModel:
+        path = new_work_dir(dataset.sparkSession, "classifier")
+        save_model(super()._fit(dataset), path)
+        return LogisticRegressionModel.load(path)
+
+
+def _classifier(max_iter: int, **params) -> LogisticRegression:
+    """Features are standardised inside the penalty."""
+    return _StoredRegression(featuresCol="features", labelCol="label", maxIter=max_iter, standardization=True,
+                              fitIntercept=True, family="binomial", **params)
+
+
+@dataclass
+class Setting:
+    """How a classifier with one penalty and mixing (the L1 share) does: the mean
+    area under the curve over the folds, and the one on the hold-out part."""
+
+    penalty: float
+    mixing: float
+    cv_auc: float
+    test_auc: float
+    chosen: bool = False
+
+
+def select_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], label_source: str,
+                      penalties: Sequence[float], mixings: Sequence[float], weights: Sequence[float] = (0.6, 0.4),
+                      seed: int = 11, max_iter: int = 100, folds: int = 5, parallelism: int = 8) -> list[Setting]:
+    """Choose a penalty and mixing by cross-validation on the training part.
+
+    Folds depend on ``key`` alone and are the same for all settings.  The hold-out
+    part is scored by each setting's model of the whole training part and has no
+    say in the choice.  On ties the higher penalty wins, then the higher mixing.
+    ``parallelism`` fits run side by side.
+    """
+    labelled = assemble_features(index_labels(df, label_source), feature_cols)
+    split = hash_split(labelled.select(key, "features", "label"), [key], weights, seed)
+    fold = F.floor(unit_hash([key], seed + 1) * folds).cast("int")
+    train = dealt_by_key(split.where(F.col("part") == "train").withColumn("fold", fold), key).persist()
+    test = split.where(F.col("part") == "test").persist()
+    classifier = _classifier(max_iter)
+    grid = ParamGridBuilder().addGrid(classifier.regParam, penalties).addGrid(classifier.elasticNetParam, mixings).build()
+    # Every distinct probability is a step of the curve, so ties count half.
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
+    try:
+        means = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=area, numFolds=folds, foldCol="fold",
+                               parallelism=parallelism).fit(train).avgMetrics
+        models = dict(classifier.fitMultiple(train, grid))
+        found = [Setting(p[classifier.regParam], p[classifier.elasticNetParam], float(means[i]), area.evaluate(models[i].transform(test)))
+                 for i, p in enumerate(grid)]
+    finally:
+        train.unpersist()
+        test.unpersist()
+    max(found, key=lambda s: (s.cv_auc, s.penalty, s.mixing)).chosen = True
+    return found
+
+
 def train_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], label_source: str,
                      weights: Sequence[float] = (0.6, 0.4), seed: int = 11,
                      max_iter: int = 100, reg_param: float = 0.3,
                      elastic_net: float = 0.5) -> ClassifierRun:
     """Index labels on the whole table, split by ``key``, fit on the first part
-    and score the second.  Features are standardised inside the penalty.
-
-    Scoring uses the saved and reloaded model: a freshly fitted one holds on to
-    the session through its training summary and cannot always be sent to tasks.
+    and score the second.
     """
     labelled = assemble_features(index_labels(df, label_source), feature_cols)
     split = hash_split(labelled, [key], weights, seed)
     train = dealt_by_key(split.where(F.col("part") == "train"), key).persist()
     try:
-        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                                   regParam=reg_param, elasticNetParam=elastic_net,
-                                   standardization=True, fitIntercept=True,
-                                   family="binomial").fit(train)
+        model = _classifier(max_iter, regParam=reg_param, elasticNetParam=elastic_net).fit(train)
     finally:
         train.unpersist()
-    path = new_work_dir(df.sparkSession, "classifier")
-    save_model(model, path)
-    model = LogisticRegressionModel.load(path)
     test = split.where(F.col("part") == "test")
     scored = model.transform(test).select(
         key, "label", vector_to_array("probability")[1].alias("probability"),

@@ -49,9 +49,13 @@ def fitted_people(model: ALSModel, ratings: DataFrame, penalty: float) -> DataFr
 
 def predicted(people: DataFrame, films: DataFrame) -> DataFrame:
     """``films`` (with ``factors``) for each of ``people``, plus ``prediction``.
-    Every person gets every film, so the result is as large as both multiplied."""
+    Every person gets every film; films are dealt to blocks, and each block meets
+    all people in a task of its own."""
+    blocks = int(films.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     product = F.aggregate(F.zip_with("person", "factors", lambda p, q: p * q), F.lit(0.0), lambda total, x: total + x)
-    return films.crossJoin(people).withColumn("prediction", product).drop("person")
+    return (films.withColumn("block", F.pmod(F.hash("movie_id"), F.lit(blocks)))
+            .join(people.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))), "block")
+            .withColumn("prediction", product).drop("person", "block"))
 
 
 def newcomer_predictions(model: ALSModel, newcomers: DataFrame, movies: DataFrame, penalty: float = 0.01) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.plans import baskets, classify, lines, news, posts, recommend, statuses
+from tidewater.plans import baskets, classify, customers, films, lines, news, posts, recommend, statuses
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,4 +85,16 @@ JOBS: dict[str, Job] = {
     "hourly_language_activity": statuses.hourly_language_activity_report,
     "stream_cluster_filter": statuses.stream_cluster_filter_listing,
     "stream_batch_preview": statuses.stream_batch_preview_listing,
+    "import_news_exports": news.news_export_import_report,
+    "customer_segments": customers.customer_segment_report,
+    "customer_retention": customers.customer_retention_report,
+    "sales_report": customers.sales_report,
+    "follow_up_purchases": customers.follow_up_purchase_report,
+    "similar_films": films.similar_film_report,
+    "ratings_against_history": films.rating_history_listing,
+    "active_raters": films.active_rater_report,
+    "newcomer_predictions": films.newcomer_prediction_listing,
+    "diabetes_model_selection": classify.classifier_selection_report,
+    "conflict_episodes": news.conflict_episode_report,
+    "trending_hashtags": posts.trending_hashtag_report,
 }

@@ -7,7 +7,7 @@ kept as is.  The split is 60/40 by a seeded hash of ``patient_id``.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +107,14 @@ def classifier_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cl.holdout_accuracy(run.scored_test)
 
 
+def classifier_selection_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine penalty settings by cross-validation and on the hold-out part, one of them chosen."""
+    settings = cl.select_classifier(_patients(spark, data_dir), "patient_id", PATIENT_FEATURES, "diabet",
+                                    penalties=(0.01, 0.1, 0.3), mixings=(0.0, 0.5, 1.0), weights=(0.6, 0.4), seed=SEED)
+    return spark.createDataFrame([astuple(s) for s in settings],
+                                 "penalty double, mixing double, cv_auc double, test_auc double, chosen boolean")
+
+
 def majority_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the most frequent class among all patients (a trivial baseline)."""
     counts = _patients(spark, data_dir).groupBy("diabet").count()

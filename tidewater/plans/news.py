@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import events as ev
+from tidewater.operators.imports import import_news_exports
 from tidewater.operators.relations import actor_pair_relations, conflict_episodes
 from tidewater.operators.views import sql_over_view
 from tidewater.sources.tables import read_table
@@ -128,6 +129,11 @@ GROUP BY month_year, actor_code, actor2_code
 """
 
 
+def news_export_import_report(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Import full 58-field exports from a folder: each event once, line counts logged."""
+    return import_news_exports(spark, export_dir).events
+
+
 def conflict_episode_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes of conflict between two actors: when each began and ended, and how intense it was."""
     return conflict_episodes(_events(spark, data_dir))
