@@ -31,7 +31,7 @@ MIN_PERCENT = 75
 
 SKETCH = 64
 #: Values that the sketches of a linked pair share at least.  At 75 percent,
-#: 48 are expected; fewer than 30 happens once in some ten million links.
+#: 48 are expected; fewer than 30 happens once in about a million links.
 SHARED = 30
 #: The union sketch may fall this far below the limit by chance.
 SLACK = 0.27
@@ -73,7 +73,8 @@ def families(classes: DataFrame) -> DataFrame:
     ``classes`` has ``class_id, n_shingles, sketch``.  A class may be in several
     families; one that shares no rare value with another is in none.
     """
-    values = classes.select("class_id", "n_shingles", F.explode("sketch").alias("value"))
+    # Dealt by value once: counts and members meet where the values already lie.
+    values = classes.select("class_id", "n_shingles", F.explode("sketch").alias("value")).repartition("value")
     shared = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
     # Of s values, all but SHARED (or 75 percent, if fewer) can be missing from
     # the other sketch; one more, rarest first, holds a common value.
@@ -187,7 +188,11 @@ def near_copies(docs: DataFrame) -> DataFrame:
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies."""
-    dropped = near_copies(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    spark = docs.sparkSession
+    path = f"{new_work_dir(spark, 'near-copies')}/dropped"
+    # Written first, so that Spark knows how few they are before it moves texts.
+    near_copies(docs).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct().write.parquet(path)
+    dropped = spark.read.parquet(path)
     return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 
