@@ -18,14 +18,8 @@ from pyspark.sql import functions as F
 
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import table_path
+from tidewater.streaming.state import state_on_disk
 
-# State on disk, written as changes, without space set aside for each partition.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-}
 _RECORDS = "digest string, doc_id long, file string"
 
 
@@ -36,10 +30,7 @@ def sha256(text: Column) -> Column:
 def take_in(spark: SparkSession, records_dir: str, state_dir: str, files_per_batch: int = 1000) -> None:
     """Stream all records under ``records_dir`` that ``state_dir`` has not seen
     into its keyed state."""
-    before = {name: spark.conf.get(name, None) for name in _STATE_SETTINGS}
-    for name, value in _STATE_SETTINGS.items():
-        spark.conf.set(name, value)
-    try:
+    with state_on_disk(spark):
         records = (spark.readStream.schema(_RECORDS).option("maxFilesPerTrigger", files_per_batch)
                    .parquet(records_dir))
         (records.groupBy("digest")
@@ -47,12 +38,6 @@ def take_in(spark: SparkSession, records_dir: str, state_dir: str, files_per_bat
               F.max_by("file", "doc_id").alias("keep_file"))
          .writeStream.outputMode("update").format("noop").option("checkpointLocation", state_dir)
          .trigger(availableNow=True).start().awaitTermination())
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
 
 
 def known_texts(spark: SparkSession, state_dir: str) -> DataFrame:
