@@ -18,14 +18,18 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+#: Marks the end of a text wherever it stands; its id follows the last rank.
+END_OF_TEXT = "<|endoftext|>"
+
+
 class Encoder:
-    """Encodes whole texts.  Strings that name special tokens are ordinary text."""
+    """Encodes whole texts; ``END_OF_TEXT`` inside one becomes its own single id."""
 
     def __init__(self, ranks: bytes):
         import tiktoken
         table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=table,
-                                           special_tokens={})
+                                           special_tokens={END_OF_TEXT: len(table)})
 
     def encode(self, text: str) -> np.ndarray:
-        return self._encoding.encode_to_numpy(text, disallowed_special=())
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
