@@ -142,7 +142,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     sources = spark.createDataFrame(rows, "name string, source_no int, source_size long, target double, "
                                           "repeats double, parts long")
     units = (sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["name"]))
-             .select("doc_id", "size", "source_no", "source_size", "target",
+             .select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), "size", "source_no", "source_size", "target",
                      F.floor("repeats").cast("int").alias("whole"), (F.col("repeats") % 1).alias("chance"),
                      F.pmod(F.xxhash64("doc_id"), F.col("parts")).alias("part")))
     # Groups are moved on their own, then what they left undecided, in ever
@@ -162,7 +162,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, seed: int =
     for more in decided[1:]:
         result = result.unionByName(more)
     copies = F.col("whole") + F.col("chance").cast("int")
-    return result.select("doc_id", "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
+    return result.select(F.when(~F.col("unnamed"), F.col("doc_id")).alias("doc_id"), "size", "source_size", "target", (F.col("size") * copies).alias("taken"),
                          copies.alias("copies"))
 
 
