@@ -78,16 +78,16 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64,
                     suffixes: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Posterior of the bad share for every host in ``outcomes``.
 
-    ``outcomes`` has one row per page with a known outcome: ``host`` and
-    ``bad`` (boolean; null is no outcome and is left out, a null host counts as
-    the empty one).  Returns ``host, pages, bad_pages, bad_share, bad_share_low``;
-    no rows for no outcomes.  ``z`` sets how many posterior standard deviations
+    ``outcomes`` has one row per page: ``host`` and ``bad`` (boolean; null for an
+    unknown outcome; a null host counts as the empty one).  A host without any
+    known outcome gets what is known about its domain.  Returns ``host, pages,
+    bad_pages, bad_share, bad_share_low``, where ``pages`` have a known outcome;
+    no rows for no pages.  ``z`` sets how many posterior standard deviations
     the lower bound lies below the mean.
     """
     ensure_checkpoint_dir(outcomes.sparkSession)
     counts = (outcomes.select(F.coalesce("host", F.lit("")).alias("host"), F.col("bad").cast("long").alias("bad"))
-              .where("bad is not null").groupBy("host")
-              .agg(F.count("*").alias("n"), F.sum("bad").alias("b")))
+              .groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("b")))
     level = _with_levels(counts, suffixes).checkpoint()
     total = level.agg(F.sum("b"), F.sum("n")).first()
     overall = ((total[0] or 0) + 0.5) / ((total[1] or 0) + 1)
@@ -100,7 +100,7 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64,
         # Siblings scatter around their parent by chance (spread / n each) and
         # by real differences; the less real difference, the stronger the prior.
         spread = F.col("prior") * (1 - F.col("prior"))
-        seen = nodes.agg(F.sum("n"), F.sum(F.col("n") * spread), F.sum(spread),
+        seen = nodes.where("n > 0").agg(F.sum("n"), F.sum(F.col("n") * spread), F.sum(spread),
                          F.sum(F.col("n") * F.pow(F.col("b") / F.col("n") - F.col("prior"), 2))).first()
         n, within, chance, scatter = (float(x or 0) for x in seen)
         real = max((scatter - chance) / n, 1e-4) if n else 1e-4
@@ -114,20 +114,24 @@ def host_reputation(outcomes: DataFrame, z: float = 1.64,
                         F.greatest(F.lit(0.0), F.col("share") - z * deviation).alias("bad_share_low"))
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, block_above: float = 0.5) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES, block_above: float = 0.5,
+                outcomes: DataFrame | None = None) -> DataFrame:
     """Allow or block every page by its url.
 
     ``pages`` has ``page_id`` and ``url``; other columns are ignored and every
     row, repeated or not, gets one result row.  A page that a rule covers gets
-    the rule's verdict.  For the others the host's reputation decides: a page
-    counts as bad if a rule blocked it, and a host whose bad share is above
-    ``block_above`` even at its lower posterior bound is blocked.  A url that is
-    null or has no ``://`` has an empty host and path.
+    the rule's verdict.  For the others the host's reputation decides: a host
+    whose bad share is above ``block_above`` even at its lower posterior bound is
+    blocked.  Reputation comes from the pages that rules judge, and from
+    ``outcomes`` (``host, bad``) of other pages, if given.  A url that is null or
+    has no ``://`` has an empty host and path.
     """
     located = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     located = located.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules))
-    blocked = F.coalesce(F.col("match.verdict") == "block", F.lit(False))
-    reputation = host_reputation(located.select("host", blocked.alias("bad"))).select("host", "bad_share", "bad_share_low")
+    known = located.select("host", (F.col("match.verdict") == "block").alias("bad"))
+    if outcomes is not None:
+        known = known.unionByName(outcomes.select("host", "bad"))
+    reputation = host_reputation(known).select("host", "bad_share", "bad_share_low")
     learned = F.when(F.col("bad_share_low") > block_above, "block").otherwise("allow")
     return (located.join(reputation, "host", "left")
             .select("page_id", "host", "path", F.col("match.site").alias("rule"),
