@@ -5,13 +5,14 @@ and a word starts a new chunk if its hash is the lowest among its neighbours.
 An insertion moves the cuts next to it only, so a passage is cut the same way
 wherever it stands, and equal chunks have equal digests.  A digest covers a
 chunk and the next one, so chunks count only in the order in which they stood
-before.  Around a run of repeated chunks, the text is compared with that around
-the first copy, word by word up to where they part.  A long enough run is a
-repeated passage.
+before.  Around a run of chunks that follow each other in an earlier document too,
+the text is compared with the one there, word by word up to where they part.  A
+long enough run is a repeated passage.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -119,11 +120,14 @@ def edges_of(doc_id: int, chunks: list[dict]) -> list[tuple[int, int, int, int,
     after, here, first_id, first_at)``, the run, the side, and the place from which
     on the text is compared, here and in the first copy.
 
-    The first copies of both edges can lie apart, as where a phrase repeats, so
-    each edge is also looked for next to the first copy of the other one.  A phrase
-    said over and over is no copy of itself: chunks are left out if their first
-    copy reaches into the run they are in."""
-    runs: list[list] = []
+    Chunks form a run if their first copies follow each other too: pieces that
+    stood apart before are no passage, however close they are here.  Where a
+    phrase repeats, all its chunks have the same first copy; the place as far
+    behind that copy as the last chunk is behind the first is compared as well.
+    A phrase said over and over is no copy of itself: chunks are left out if their
+    first copy reaches into the run they are in."""
+    runs: dict[tuple[int, int], list[list]] = {}
+    phrases: list[tuple[dict, dict]] = []
     chain = reached = -1
     for c in sorted(chunks, key=lambda c: (c["start"], c["length"])):
         start, end = c["start"], c["start"] + c["length"]
@@ -132,15 +136,24 @@ def edges_of(doc_id: int, chunks: list[dict]) -> list[tuple[int, int, int, int,
         reached = max(reached, end)
         if c["first_id"] == doc_id and c["first_start"] + c["length"] > chain:
             continue
-        if not runs or start > runs[-1][1]:
-            runs.append([start, end, c, c])
-        elif end > runs[-1][1]:
-            runs[-1][1], runs[-1][3] = end, c
+        if phrases and phrases[-1][1]["first_id"] == c["first_id"] and phrases[-1][1]["first_start"] == c["first_start"]:
+            phrases[-1] = phrases[-1][0], c
+        else:
+            phrases.append((c, c))
+        line = runs.setdefault((c["first_id"], start - c["first_start"]), [])
+        if not line or start > line[-1][1]:
+            line.append([start, end, c, c])
+        elif end > line[-1][1]:
+            line[-1][1], line[-1][3] = end, c
     edges = []
-    for start, end, low, high in runs:
-        for after, here in enumerate((start + low["length"], high["start"])):
-            places = {(c["first_id"], c["first_start"] + here - c["start"]) for c in (low, high)}
-            edges += [(start, end, after, here, *place) for place in places if place[1] >= 0]
+    for (first_id, apart), line in runs.items():
+        for start, end, low, high in line:
+            edges += [(start, end, after, here, first_id, here - apart)
+                      for after, here in enumerate((start + low["length"], high["start"]))]
+    for low, high in phrases:
+        if low is not high:
+            here = high["start"]
+            edges += [(here, here, after, here, low["first_id"], low["first_start"] + here - low["start"]) for after in (0, 1)]
     return edges
 
 
@@ -162,7 +175,7 @@ def words_around(text: bytes, at: int, after: bool) -> bytes:
 def equal_words(a: bytes, b: bytes) -> int:
     """Bytes at the start of both texts that are equal up to the end of a word."""
     size = min(len(a), len(b))
-    equal = next((i for i in range(size) if a[i] != b[i]), size)
+    equal = bisect_left(range(size), True, key=lambda i: a[:i + 1] != b[:i + 1])
     if not (a[equal: equal + 1].strip() or b[equal: equal + 1].strip()):
         return equal
     while equal and not a[equal - 1: equal].isspace():
@@ -171,24 +184,26 @@ def equal_words(a: bytes, b: bytes) -> int:
 
 
 def passages_of(text: bytes, edges: list[dict]) -> list[tuple[int, int, int]]:
-    """``(start, end, words)`` of each repeated run with enough words, given its
+    """``(start, end, words)`` of what runs with enough words cover, given their
     edges and what stands there in the first copy."""
-    stretches = []
+    runs: dict[tuple, list[int]] = {}
     for e in edges:
-        start, end, here, around = e["start"], e["end"], e["here"], e["around"]
+        here, around = e["here"], e["around"]
+        run = runs.setdefault((e["start"], e["end"], e["first_id"], here - e["first_at"]), [e["start"], e["end"]])
         if e["after"]:
-            end = max(end, here + equal_words(text[here: here + len(around) + 1], around))
+            run[1] = max(run[1], here + equal_words(text[here: here + len(around) + 1], around))
         else:
-            start = min(start, here - equal_words(text[max(0, here - len(around) - 1): here][::-1], around[::-1]))
-        stretches.append((start, end))
-    runs: list[list[int]] = []
-    for start, end in sorted(stretches):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(end, runs[-1][1])
+            start = here - equal_words(text[max(0, here - len(around) - 1): here][::-1], around[::-1])
+            while text[start: start + 1].isspace():  # the space before stays, to part what is left
+                start += 1
+            run[0] = min(run[0], start)
+    covered: list[list[int]] = []
+    for start, end in sorted(run for run in runs.values() if len(text[run[0]: run[1]].split()) >= MIN_WORDS):
+        if covered and start <= covered[-1][1]:
+            covered[-1][1] = max(end, covered[-1][1])
         else:
-            runs.append([start, end])
-    counted = [(a, b, len(text[a:b].split())) for a, b in runs]
-    return [run for run in counted if run[2] >= MIN_WORDS]
+            covered.append([start, end])
+    return [(a, b, len(text[a:b].split())) for a, b in covered]
 
 
 def without_passages(docs: DataFrame) -> DataFrame:
@@ -244,7 +259,7 @@ def without_passages(docs: DataFrame) -> DataFrame:
     around = (texts.join(asked, texts["doc_id"] == asked["asked_id"], "left").select("doc_id", "text", "places")
               .mapInArrow(look_around, "first_id long, first_at long, after int, around binary"))
     compared = (edges.join(around, ["first_id", "first_at", "after"]).groupBy("chunked_id")
-                .agg(F.collect_set(F.struct("start", "end", "after", "here", "around")).alias("edges")))
+                .agg(F.collect_set(F.struct("start", "end", "after", "here", "first_id", "first_at", "around")).alias("edges")))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
