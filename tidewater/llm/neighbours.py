@@ -4,8 +4,9 @@ Every tree halves the vectors along random directions.  A query walks all trees
 at once: one priority queue holds the branches it has not taken yet, nearest
 first, until the leaves it has reached hold enough vectors.  Those are compared
 exactly.  Trees are fitted on a sample and kept small; every vector is indexed.
-Vectors and queries are dealt to blocks, so that no leaf, however full, is one
-task's work, and a block returns only the best of all leaves that a query reached.
+How many vectors are enough is measured on the sample, so well clustered vectors
+take little work.  Vectors go to the tasks of their leaves, and queries to the
+leaves they reach; a leaf with too many vectors is several tasks' work.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ from tidewater.sources.tables import table_path
 TREES = 4
 #: Vectors the trees are fitted on, at most; each leaf gets 16 of them at least.
 SAMPLE = 50_000
-LEAF_ROWS = 2_000
-#: Vectors a query reaches over all trees, as a multiple of all vectors.  High,
-#: for vectors without clusters; 0.1 or less does for well clustered ones.
-REACH = 1.6
-#: Vectors and queries compared in one task, about.
-BLOCK_ROWS, BLOCK_QUERIES = 100_000, 500
+#: Vectors in a leaf, about; a small table still has ``MIN_DEPTH`` levels.
+LEAF_ROWS, MIN_DEPTH = 2_000, 5
+#: Share of the true neighbours that queries drawn from the sample find in it.
+RECALL = 0.97
+SAMPLE_QUERIES = 200
+#: Vectors compared in one task, about.
+BLOCK_ROWS = 10_000
 
 
 class Tree(NamedTuple):
@@ -79,6 +81,27 @@ def reached(forest: list[Tree], margins: list[np.ndarray], sizes: np.ndarray, en
         yield t, leaf
 
 
+def measured_reach(forest: list[Tree], sample: np.ndarray, count: int) -> float:
+    """Vectors that a query has to reach over all trees to find ``RECALL`` of its
+    ``count`` nearest, as a multiple of all vectors."""
+    asked = sample[:SAMPLE_QUERIES]
+    places = np.stack([leaves(tree, sample) for tree in forest])
+    sizes = np.stack([np.bincount(place, minlength=len(forest[0].middles) + 1) for place in places])
+    margins = [asked @ tree.directions.T - tree.middles for tree in forest]
+    scores = asked @ sample.T
+    scores[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+    near = np.argsort(-scores, axis=1)[:, :min(count, len(sample) - 1)]
+    needed = []
+    for i in range(len(asked)):
+        before, reached_before = np.zeros(sizes.shape), 0
+        for t, leaf in reached(forest, [m[i] for m in margins], sizes, np.inf):
+            before[t, leaf] = reached_before
+            reached_before += sizes[t, leaf]
+        needed.append(np.min([before[t, places[t, near[i]]] for t in range(len(forest))], axis=0))
+    needed = np.concatenate(needed)
+    return float(np.quantile(needed, RECALL, method="higher") + 1) / len(sample) if len(needed) else 1.0
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector is not null or zero and holds only finite numbers."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -117,7 +140,7 @@ def best_of_leaves(asked: np.ndarray, own: np.ndarray, visits: list[np.ndarray],
             yield ids[near[best]], exact[best]
 
 
-def nearest(vectors: DataFrame, is_query: Column, count: int = 20, reach: float = REACH, seed: int = 3) -> DataFrame:
+def nearest(vectors: DataFrame, is_query: Column, count: int = 20, reach: float | None = None, seed: int = 3) -> DataFrame:
     """The ``count`` nearest vectors by inner product for every query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; other columns are ignored, and
@@ -125,71 +148,87 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 20, reach: float
     vec_id, score``, nearest first, ties to the smaller ``vec_id``.  A query's own
     row is no neighbour of it.  Vectors that are null, zero, hold a null, NaN or
     infinity, have no ``vec_id``, or are not as long as most take no part.  Rows
-    that repeat a ``vec_id`` count once.
+    that repeat a ``vec_id`` count once.  ``reach`` is the number of vectors that a
+    query looks at over all trees, as a multiple of all vectors; by default it is
+    measured.
     """
     spark = vectors.sparkSession
     schema = "query_id long, rank int, vec_id long, score double"
     good = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         "vec_id", "embedding", is_query.alias("is_query"))
-    lengths = (good.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows"), F.count_if("is_query").alias("queries"))
-               .orderBy(F.desc("rows"), "n").first())
+    lengths = good.groupBy(F.size("embedding").alias("n")).agg(F.count("*").alias("rows")).orderBy(F.desc("rows"), "n").first()
     if lengths is None:
         return spark.createDataFrame([], schema)
     good = good.where(F.size("embedding") == lengths["n"])
     total = lengths["rows"]
     sample = np.array([r[0] for r in good.select("embedding").orderBy(F.xxhash64("vec_id"), "vec_id")
                        .limit(min(SAMPLE, total)).toLocalIterator()], float)
-    depth = max(0, min(round(math.log2(total / LEAF_ROWS)), int(math.log2(max(16, len(sample)) / 16))))
+    depth = max(0, min(max(MIN_DEPTH, round(math.log2(total / LEAF_ROWS))), int(math.log2(max(16, len(sample)) / 16))))
     rng = np.random.default_rng(seed)
     forest = [grow(sample, depth, rng) for _ in range(TREES if depth else 1)]
+    enough = (reach or measured_reach(forest, sample, count)) * total
 
     def matrix(column: pd.Series) -> np.ndarray:
         return np.vstack(column).astype(float, copy=False)
 
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def leaves_of(found: np.ndarray) -> np.ndarray:
+        """Leaf of each vector in every tree, numbered through all trees."""
+        return np.stack([leaves(tree, found) + (t << depth) for t, tree in enumerate(forest)], axis=1)
+
+    def count_leaves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = np.zeros(len(forest) << depth, np.int64)
         for batch in batches:
             if len(batch):
-                found = matrix(batch["embedding"])
-                numbers = np.stack([leaves(tree, found) + (t << depth) for t, tree in enumerate(forest)], axis=1)
-                yield batch.assign(leaf=list(numbers.astype(np.int32)))
+                held += np.bincount(leaves_of(matrix(batch["embedding"])).ravel(), minlength=len(held))
+        yield pd.DataFrame({"leaf": np.arange(len(held)), "rows": held})
 
-    kind = good.schema["embedding"].dataType.simpleString()
-    index = good.select("vec_id", "embedding").mapInPandas(place, f"vec_id long, embedding {kind}, leaf array<int>")
     sizes = np.zeros(len(forest) << depth)
-    for r in index.select(F.explode("leaf").alias("leaf")).groupBy("leaf").count().toLocalIterator():
-        sizes[r["leaf"]] = r["count"]
+    for r in good.select("embedding").mapInPandas(count_leaves, "leaf int, rows long").groupBy("leaf").agg(F.sum("rows")).toLocalIterator():
+        sizes[r[0]] = r[1]
+    # Neighbouring leaves share a task as long as they are small together.
+    joined = max(0, min(depth, depth - math.ceil(math.log2(max(1, total / BLOCK_ROWS)))))
+    blocks = np.maximum(1, np.ceil(sizes.reshape(-1, 1 << joined).sum(1) / BLOCK_ROWS)).astype(np.int64)
+    first = np.cumsum(blocks) - blocks
     sizes = sizes.reshape(len(forest), -1)
+    kind = good.schema["embedding"].dataType.simpleString()
 
-    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                found = matrix(batch["embedding"])
-                margins = [found @ tree.directions.T - tree.middles for tree in forest]
-                yield batch.assign(visits=[
-                    np.array([(t << depth) + leaf for t, leaf in reached(forest, [m[i] for m in margins], sizes, reach * total)],
-                             np.int32) for i in range(len(batch))])
+                for leaf in leaves_of(matrix(batch["embedding"])).T:
+                    group = leaf >> joined
+                    yield batch.assign(leaf=leaf, task=first[group] + batch["spread"].to_numpy() % blocks[group]).drop(columns="spread")
 
+    def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            found, rows = matrix(batch["embedding"]), []
+            margins = [found @ tree.directions.T - tree.middles for tree in forest]
+            for i in range(len(batch)):
+                visits = np.sort([(t << depth) + leaf for t, leaf in reached(forest, [m[i] for m in margins], sizes, enough)])
+                groups, starts = np.unique(visits >> joined, return_index=True)
+                rows += [(i, task, part.astype(np.int32)) for group, part in zip(groups, np.split(visits, starts[1:]))
+                         for task in range(first[group], first[group] + blocks[group])]
+            place, tasks, visits = zip(*rows)
+            yield batch.iloc[list(place)].assign(visits=visits, task=tasks)
+
+    index = good.select("vec_id", "embedding", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)).alias("spread")).mapInPandas(
+        place, f"vec_id long, embedding {kind}, leaf int, task long")
     queries = good.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").mapInPandas(
-        route, f"query_id long, embedding {kind}, visits array<int>")
-    # Each block of rows meets each block of queries once.
-    row_blocks, query_blocks = -(-total // BLOCK_ROWS), max(1, -(-lengths["queries"] // BLOCK_QUERIES))
-    block = lambda column, blocks: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
-    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    index = index.withColumn("row_block", block("vec_id", row_blocks)).withColumn("query_block", each(query_blocks))
-    queries = queries.withColumn("query_block", block("query_id", query_blocks)).withColumn("row_block", each(row_blocks))
-    keys = ["row_block", "query_block"]
+        route, f"query_id long, embedding {kind}, visits array<int>, task long")
 
     def compare(asked: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("vec_id").sort_values("vec_id")
+        rows = rows.drop_duplicates(["vec_id", "leaf"]).sort_values("vec_id")
         if not len(asked) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         found = list(best_of_leaves(matrix(asked["embedding"]), asked["query_id"].to_numpy(), list(asked["visits"]),
-                                    rows["vec_id"].to_numpy(), matrix(rows["embedding"]), np.vstack(rows["leaf"]), count))
+                                    rows["vec_id"].to_numpy(), matrix(rows["embedding"]), rows[["leaf"]].to_numpy(), count))
         return pd.DataFrame({"query_id": np.repeat(asked["query_id"].to_numpy(), [len(ids) for ids, _ in found]),
                              "vec_id": np.concatenate([ids for ids, _ in found]),
                              "score": np.concatenate([scores for _, scores in found])})
 
-    found = queries.groupBy(*keys).cogroup(index.groupBy(*keys)).applyInPandas(
+    found = queries.groupBy("task").cogroup(index.groupBy("task")).applyInPandas(
         compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.dropDuplicates(["query_id", "vec_id"])
