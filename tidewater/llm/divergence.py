@@ -31,8 +31,9 @@ MIN_DOCUMENTS = 3
 SCALE = 1_000_000_000
 #: Distinct terms that a task gathers before it hands their counts on.
 GATHERED = 500_000
-#: Entries of the term index, and of the table of source pairs, in one task.
-BLOCK_ENTRIES, BLOCK_PAIRS = 500_000, 4_000_000
+#: Entries of the term index in one task, or five for each pair of sources where
+#: that is more, so that a task gives less than it takes; and pairs in one task.
+BLOCK_ENTRIES, BLOCK_PAIRS = 50_000, 4_000_000
 
 #: Bytes as they count in terms: A-Z as a-z, other ASCII characters part terms.
 _LETTERS = bytes(b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -139,7 +140,8 @@ def source_distances(index: DataFrame, sources: DataFrame) -> DataFrame:
     # A task takes a block of terms and the rows of some of the sources.
     plan = (index.where("term is not null").groupBy("lang").agg(F.sum(F.size("holders")).alias("entries"))
             .join(sources.groupBy("lang").agg(F.count("*").alias("n")), "lang", "right")
-            .select("lang", F.ceil(F.greatest(F.coalesce("entries", F.lit(1)), F.lit(1)) / BLOCK_ENTRIES).cast("int").alias("blocks"),
+            .select("lang", F.ceil(F.coalesce("entries", F.lit(1)) / F.greatest(F.lit(BLOCK_ENTRIES), 5 * F.col("n") * F.col("n")))
+                    .cast("int").alias("blocks"),
                     F.ceil(F.col("n") * F.col("n") / BLOCK_PAIRS).cast("int").alias("parts")))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     entries = (index.where("term is not null").join(plan, "lang")
