@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, duck_connection, rows_of_duck, rows_of_spark
 from tidewater.operators import films as fi
 from tidewater.operators import newcomers as nc
+from tidewater.operators.backtest import backtest
 from tidewater.operators.recommend import fit_ratings_model
 from tidewater.plans import films
 from tidewater.sources.schemas import MOVIES, RATINGS
@@ -82,3 +83,20 @@ def test_newcomers_get_least_squares_predictions(spark, data_root, tmp_path):
     predicted = np.array([np.dot(e.person, factors[e.movie_id]) for e in errors])
     actual = np.array([e.rating for e in errors])
     assert np.sqrt(np.mean((predicted - actual) ** 2)) < actual.std()
+
+
+def test_backtest_against_popularity(spark, data_dir):
+    rows = {r.method: r for r in films.recommendation_backtest_report(spark, data_dir).collect()}
+    assert_same_rows(rows_of_spark(spark.createDataFrame([rows["popular"]])),
+                     rows_of_duck(duck_connection(data_dir), films.POPULARITY_BACKTEST_SQL))
+    assert rows.keys() == {"model", "popular"} and rows["model"].users == rows["popular"].users
+    assert 0 <= rows["model"].hits <= rows["model"].shown <= 10 * rows["model"].users
+
+
+def test_backtest_shows_nothing_from_the_future(spark):
+    """Invented ratings: film 3 becomes popular later and is not shown; person 3 arrives later."""
+    past = [(u, m, 3.0, 10 * u + m) for u in (1, 2) for m in (1, 2)] + [(1, 4, 5.0, 5), (2, 5, 1.0, 6), (4, 1, 0.0, 7), (4, 1, 0.0, 7)]
+    later = [(1, 5, 4.0, 100), (3, 1, 5.0, 100)]
+    rows = {r.method: tuple(r)[1:] for r in backtest(spark.createDataFrame(past + later, RATINGS), 2).collect()}
+    assert rows["popular"] == rows["model"] == (1, 1, 1, 1.0)
+    assert {tuple(r)[1:] for r in backtest(spark.createDataFrame([], RATINGS)).collect()} == {(0, 0, 0, None)}

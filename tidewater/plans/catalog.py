@@ -94,6 +94,7 @@ JOBS: dict[str, Job] = {
     "ratings_against_history": films.rating_history_listing,
     "active_raters": films.active_rater_report,
     "newcomer_predictions": films.newcomer_prediction_listing,
+    "recommendation_backtest": films.recommendation_backtest_report,
     "diabetes_model_selection": classify.classifier_selection_report,
     "conflict_episodes": news.conflict_episode_report,
     "trending_hashtags": posts.trending_hashtag_report,
