@@ -95,3 +95,17 @@ def test_influence_follows_mentions(spark, data_dir):
 
 def test_influence_without_mentions_is_empty(spark):
     assert mention_influence(_posts(spark, [("nobody", None), (None, None)])).count() == 0
+
+
+def test_post_languages_agree_with_single_declared_ones(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = posts.post_language_listing(spark, d).collect()
+    known = {r.lang for r in spark.read.parquet(f"{d}/statuses.parquet").select("lang").distinct().collect()} - {None, "und"}
+    assert len(rows) == len({r.id for r in rows}) and {r.language for r in rows} <= known
+    single = [r for r in rows if r.declared and len(r.declared) == 1 and r.declared[0] in known]
+    assert len(single) >= 1000 and sum(r.language == r.declared[0] for r in single) >= 0.95 * len(single)
+
+
+def test_bucket_counts_need_no_shuffle(spark, data_root):
+    from tidewater.plans import statuses
+    assert "Exchange" not in statuses.bigram_hash_count_listing(spark, f"{data_root}/sf0.01")._jdf.queryExecution().toString()

@@ -98,4 +98,5 @@ JOBS: dict[str, Job] = {
     "diabetes_model_selection": classify.classifier_selection_report,
     "conflict_episodes": news.conflict_episode_report,
     "trending_hashtags": posts.trending_hashtag_report,
+    "post_languages": posts.post_language_listing,
 }

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.operators import languages
 from tidewater.operators import posts as po
 from tidewater.operators.relations import mention_influence
 from tidewater.session import new_work_dir
@@ -178,3 +180,10 @@ s AS (SELECT d.day, c.tag, CAST(coalesce(sum(c.posts) FILTER (d.day - c.day < 7)
 SELECT day, CAST(row_number() OVER w AS INT) AS rank, tag, posts, before, posts - before AS rise FROM s WHERE posts > before
 WINDOW w AS (PARTITION BY day ORDER BY posts - before DESC, posts DESC, tag) QUALIFY row_number() OVER w <= 10
 """
+
+
+def post_language_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language each post is written in, by a saved detector learned from statuses."""
+    path = f"{new_work_dir(spark, 'languages')}/detector"
+    languages.fit_detector(languages.declared_texts(read_table(spark, data_dir, "statuses"))).write().save(path)
+    return languages.post_languages(PipelineModel.load(path), _posts(spark, data_dir))
