@@ -134,15 +134,19 @@ def distance_rows(term: np.ndarray, source: np.ndarray, n: np.ndarray, sizes: np
         yield total
 
 
-def source_distances(index: DataFrame, sources: DataFrame) -> DataFrame:
-    """``lang, source, item, value``: distance of each source from each other one
-    of its language.  ``sources`` has ``lang, source, size, terms``."""
-    # A task takes a block of terms and the rows of some of the sources.
-    plan = (index.where("term is not null").groupBy("lang").agg(F.sum(F.size("holders")).alias("entries"))
+def task_plan(index: DataFrame, sources: DataFrame) -> DataFrame:
+    """``lang, blocks, parts``: a task takes one block of a language's terms and the
+    rows of one part of its sources."""
+    return (index.where("term is not null").groupBy("lang").agg(F.sum(F.size("holders")).alias("entries"))
             .join(sources.groupBy("lang").agg(F.count("*").alias("n")), "lang", "right")
             .select("lang", F.ceil(F.coalesce("entries", F.lit(1)) / F.greatest(F.lit(BLOCK_ENTRIES), 5 * F.col("n") * F.col("n")))
                     .cast("int").alias("blocks"),
                     F.ceil(F.col("n") * F.col("n") / BLOCK_PAIRS).cast("int").alias("parts")))
+
+
+def source_distances(index: DataFrame, sources: DataFrame, plan: DataFrame) -> DataFrame:
+    """``lang, source, item, value``: distance of each source from each other one
+    of its language.  ``sources`` has ``lang, source, size, terms``."""
     each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     entries = (index.where("term is not null").join(plan, "lang")
                .select("lang", F.expr("cast(pmod(xxhash64(term), blocks) as int)").alias("block"), "holders", each("parts").alias("part")))
@@ -197,7 +201,9 @@ def source_divergence(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, top_t
      .na.fill(0, ["size", "lang_size", "terms"]).write.parquet(f"{work}/sources"))
     sources = spark.read.parquet(f"{work}/sources")
 
-    pairs = source_distances(index, sources).withColumn("part", F.lit("pair"))
+    # Written, so that Spark knows how small it is and leaves the index where it lies.
+    task_plan(index, sources).write.parquet(f"{work}/plan")
+    pairs = source_distances(index, sources, spark.read.parquet(f"{work}/plan")).withColumn("part", F.lit("pair"))
     standing_out = (held.join(sources, ["lang", "source"])
                     .withColumn("p", F.expr(_share("n", "size", "terms")))
                     .withColumn("q", F.expr(_share("occurrences", "lang_size", "terms")))
