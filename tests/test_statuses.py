@@ -6,6 +6,7 @@ import time
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
@@ -157,6 +158,19 @@ def test_training_sizes_and_reload(spark, trained):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_saved_model_is_for_these_files_only(spark, data_root, tmp_path, monkeypatch):
+    statuses = parquet.read_table(os.path.join(data_root, "sf0.001", "statuses.parquet"))
+    parquet.write_table(statuses.slice(0, 60), tmp_path / "statuses.parquet")
+    path = st.train_text_cluster_model(spark, str(tmp_path))
+    trained_again = []
+    monkeypatch.setattr(st, "train_text_cluster_model", lambda *args: trained_again.append(args) or path)
+    st.saved_text_cluster_model(spark, str(tmp_path))
+    assert not trained_again
+    parquet.write_table(statuses.slice(20, 60), tmp_path / "statuses.parquet")
+    st.saved_text_cluster_model(spark, str(tmp_path))
+    assert len(trained_again) == 1
+
+
 def test_texts_go_to_nearest_centre(spark, trained):
     d, path = trained
     model = PipelineModel.load(path)

@@ -3,7 +3,7 @@ actors, and the influence of social accounts that mention each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -66,7 +66,8 @@ def mention_influence(posts: DataFrame, rounds: int = 20, damping: float = 0.85)
     the number of posts that mention each; the rank of accounts that mention
     nobody goes to all alike.  Handles are lower-cased, an account's mentions of
     itself and repeated deliveries of a post do not count, and ranks sum to 1.
-    Each round is checkpointed, so a lost executor repeats one round at most.
+    Each round is checkpointed, so a lost executor repeats one round at most; the
+    rank of those who mention nobody is added up while the round is written.
     """
     ensure_checkpoint_dir(posts.sparkSession)
     authored = posts.select("id", F.lower("actor.preferred_username").alias("author"),
@@ -81,14 +82,18 @@ def mention_influence(posts: DataFrame, rounds: int = 20, damping: float = 0.85)
                .union(totals.select("author", F.lit(0), F.lit(True)))
                .groupBy("handle").agg(F.sum("mention").alias("mentioned_by"),
                                       F.max("mentions_others").alias("mentions_others")).checkpoint())
-    count = max(handles.count(), 1)
-    ranks = handles.withColumn("rank", F.lit(1.0 / count))
+    accounts, silent = handles.agg(F.count(F.lit(1)), F.count_if(~F.col("mentions_others"))).first()
+    count = max(accounts, 1)
+    ranks, idle = handles.withColumn("rank", F.lit(1.0 / count)), silent / count
     for _ in range(rounds):
-        idle = ranks.where(~F.col("mentions_others")).agg(F.sum("rank")).first()[0] or 0.0
+        written = Observation()
         received = (links.join(ranks.select(F.col("handle").alias("author"), "rank"), "author")
                     .groupBy("handle").agg(F.sum(F.col("rank") * F.col("share")).alias("received")))
         ranks = (handles.join(received, "handle", "left")
                  .withColumn("rank", F.lit((1 - damping + damping * idle) / count)
                              + damping * F.coalesce("received", F.lit(0.0)))
-                 .drop("received").checkpoint())
+                 .drop("received")
+                 .observe(written, F.sum(F.when(~F.col("mentions_others"), F.col("rank"))).alias("idle"))
+                 .checkpoint())
+        idle = written.get["idle"] or 0.0
     return ranks.select("handle", "mentioned_by", "rank")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import clusters as tc
 from tidewater.session import new_work_dir, shared_root
@@ -25,15 +26,23 @@ ARCHIVE_TARGET = 10_000
 CLUSTERS, MAX_ITER, MODEL_SEED = 10, 40, 1
 CHOSEN_CLUSTER = 3
 
-# Saved models by (shared root, data folder), so scoring jobs load the model a
-# training run saved instead of training again.
-_saved_models: dict[tuple[str, str], str] = {}
+# Saved models by shared root, data folder and state of its files, so scoring
+# jobs load the model a training run saved instead of training again.
+_saved_models: dict[tuple[str, str, int], str] = {}
 
 
 def _statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "statuses")
 
 
+def _model_key(spark: SparkSession, data_dir: str) -> tuple[str, str, int]:
+    """What a saved model belongs to; new, changed or missing files of the table give another key."""
+    files = (_statuses(spark, data_dir)
+             .select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct())
+    state = files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
+    return shared_root(spark), os.path.abspath(data_dir), state or 0
+
+
 def status_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The ``statuses`` table read as a stream, a bounded number of files per batch."""
     return arc.read_file_stream(spark, data_dir, STATUSES, "parquet", glob="statuses.parquet",
@@ -94,6 +103,7 @@ def train_text_clusters_from_archive(spark: SparkSession, data_dir: str,
     """Archive the whole status stream, train the bigram k-means model on the
     archived texts and save featuriser and centres as one model folder: a new
     one at ``model_path``, by which other jobs can load it, or in the work folder."""
+    key = _model_key(spark, data_dir)
     work = new_work_dir(spark, "text-clusters")
     archive = f"{work}/archive"
     arc.archive_stream(status_stream(spark, data_dir), archive, f"{work}/checkpoint",
@@ -102,7 +112,7 @@ def train_text_clusters_from_archive(spark: SparkSession, data_dir: str,
     model = tc.fit_text_clusters(texts, CLUSTERS, MAX_ITER, MODEL_SEED)
     path = model_path or f"{work}/model"
     model.write().save(path)
-    _saved_models[(shared_root(spark), os.path.abspath(data_dir))] = path
+    _saved_models[key] = path
     return TrainedTextModel(archive, path)
 
 
@@ -114,9 +124,9 @@ def train_text_cluster_model(spark: SparkSession, data_dir: str, model_path: str
 def saved_text_cluster_model(spark: SparkSession, data_dir: str,
                              model_path: str | None = None) -> PipelineModel:
     """Load the model at ``model_path``; without a path, the one this process
-    saved for this data, trained first if there is none.  A folder that is
+    saved for these very files, trained first if there is none.  A folder that is
     missing or cannot be read is an error."""
-    path = model_path or _saved_models.get((shared_root(spark), os.path.abspath(data_dir)))
+    path = model_path or _saved_models.get(_model_key(spark, data_dir))
     return PipelineModel.load(path or train_text_cluster_model(spark, data_dir))
 
 
