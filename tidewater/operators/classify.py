@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -121,9 +123,11 @@ def select_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], labe
     try:
         means = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=area, numFolds=folds, foldCol="fold",
                                parallelism=parallelism).fit(train).avgMetrics
-        models = dict(classifier.fitMultiple(train, grid))
-        found = [Setting(p[classifier.regParam], p[classifier.elasticNetParam], float(means[i]), area.evaluate(models[i].transform(test)))
-                 for i, p in enumerate(grid)]
+        with ThreadPool(parallelism) as pool:
+            held_out = pool.map(inheritable_thread_target(
+                lambda setting: area.evaluate(classifier.fit(train, setting).transform(test))), grid)
+        found = [Setting(p[classifier.regParam], p[classifier.elasticNetParam], float(mean), area_held_out)
+                 for p, mean, area_held_out in zip(grid, means, held_out, strict=True)]
     finally:
         train.unpersist()
         test.unpersist()
