@@ -124,7 +124,7 @@ def select_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], labe
         means = CrossValidator(estimator=classifier, estimatorParamMaps=grid, evaluator=area, numFolds=folds, foldCol="fold",
                                parallelism=parallelism).fit(train).avgMetrics
         with ThreadPool(parallelism) as pool:
-            held_out = pool.map(inheritable_thread_target(
+            held_out = pool.map(inheritable_thread_target(df.sparkSession)(
                 lambda setting: area.evaluate(classifier.fit(train, setting).transform(test))), grid)
         found = [Setting(p[classifier.regParam], p[classifier.elasticNetParam], float(mean), area_held_out)
                  for p, mean, area_held_out in zip(grid, means, held_out, strict=True)]
