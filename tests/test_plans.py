@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from tidewater.plans import baskets, lines, news, posts
+from tidewater.plans import baskets, films, lines, news, posts
 
 
 def _plan(df) -> str:
@@ -80,3 +80,9 @@ def test_baskets_deduplicate_before_the_shuffle(spark, d):
 def test_rankings_are_top_k_not_full_sorts(spark, d, job):
     plan = _plan(job(spark, d))
     assert "TakeOrderedAndProject" in plan and "Sort " not in plan.split("\n\n")[0]
+
+
+def test_similar_films_never_broadcasts_pairs(spark, d):
+    """Films' fans meet the pairs in merge joins: pairs grow far beyond what one machine holds."""
+    joins = [text for _, op, text in _nodes(_plan(films.similar_film_report(spark, d))) if op == "SortMergeJoin"]
+    assert len(joins) == 2
