@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import clusters as tc
 from tidewater.session import new_work_dir, shared_root
 from tidewater.sources.schemas import STATUSES
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, stream_table
 from tidewater.streaming import activity
 from tidewater.streaming import archive as arc
 from tidewater.streaming import scoring
@@ -45,8 +45,7 @@ def _model_key(spark: SparkSession, data_dir: str) -> tuple[str, str, int]:
 
 def status_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The ``statuses`` table read as a stream, a bounded number of files per batch."""
-    return arc.read_file_stream(spark, data_dir, STATUSES, "parquet", glob="statuses.parquet",
-                                max_files_per_trigger=files_per_batch)
+    return stream_table(spark, data_dir, "statuses", files_per_batch)
 
 
 def status_json_listing(spark: SparkSession, data_dir: str) -> DataFrame:
