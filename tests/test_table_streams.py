@@ -25,6 +25,7 @@ def folder_tables(small_dir, tmp_path_factory) -> str:
 @pytest.mark.parametrize("job", [
     statuses.cluster_assignment_listing,
     statuses.cluster_majority_language_report,
+    statuses.cluster_language_count_report,
 ], ids=lambda job: job.__name__)
 def test_folders_give_the_rows_of_single_files(spark, small_dir, folder_tables, job):
     assert_same_rows(rows_of_spark(job(spark, folder_tables)), rows_of_spark(job(spark, small_dir)))
