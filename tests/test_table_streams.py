@@ -29,3 +29,8 @@ def folder_tables(small_dir, tmp_path_factory) -> str:
 ], ids=lambda job: job.__name__)
 def test_folders_give_the_rows_of_single_files(spark, small_dir, folder_tables, job):
     assert_same_rows(rows_of_spark(job(spark, folder_tables)), rows_of_spark(job(spark, small_dir)))
+
+
+def test_preview_shows_every_file_of_a_folder(spark, folder_tables):
+    shown = statuses.stream_batch_preview_listing(spark, folder_tables).groupBy("batch_id").count().collect()
+    assert sorted(map(tuple, shown)) == [(0, 10), (1, 10)]
