@@ -29,6 +29,7 @@ def folder_tables(small_dir, tmp_path_factory) -> str:
     statuses.train_text_cluster_report,
     statuses.stream_cluster_filter_listing,
     posts.trending_hashtag_report,
+    statuses.undeclared_language_label_listing,
 ], ids=lambda job: job.__name__)
 def test_folders_give_the_rows_of_single_files(spark, small_dir, folder_tables, job):
     assert_same_rows(rows_of_spark(job(spark, folder_tables)), rows_of_spark(job(spark, small_dir)))
