@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -126,6 +127,32 @@ def test_top_unseen_when_user_rated_nearly_everything(spark):
     assert len([r for r in got if r.user_id == 2]) == 9
 
 
+def test_top_unseen_does_not_depend_on_group_sizes(spark, run):
+    """Everybody meets every film however people and films are dealt into tasks."""
+    films = run.model.itemFactors.selectExpr("CAST(id AS BIGINT) AS movie_id")
+    whole, dealt = (rc.top_unseen(run.model, run.split, films, people_per_task=people, films_per_task=some).collect()
+                    for people, some in ((50_000, 200_000), (9, 40)))
+    n_films = films.count()
+    rated = run.split.join(films, "movie_id").groupBy("user_id").agg(F.count_distinct("movie_id").alias("n"))
+    known = rated.join(run.model.userFactors.selectExpr("id AS user_id"), "user_id").collect()
+    assert len(whole) == sum(min(10, n_films - r.n) for r in known)
+    assert sorted(whole) == sorted(dealt)
+    scored = rc.predict(run.model, spark.createDataFrame([r[:3:2] for r in whole], "user_id bigint, movie_id bigint")).collect()
+    assert {(r.user_id, r.movie_id): r.prediction for r in scored} == {(r.user_id, r.movie_id): r.prediction for r in whole}
+
+
+def test_top_unseen_stores_no_films_on_the_way(spark, run):
+    """What is moved and stored must not grow with the films that people have seen."""
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+
+    def stored() -> int:
+        return sum(os.path.getsize(os.path.join(path, name)) for path, _, names in os.walk(folder) for name in names)
+
+    before = stored()
+    assert rc.top_unseen(run.model, run.split, run.split.select("movie_id").distinct()).count()
+    assert stored() <= before
+
+
 def test_approx_distinct_users(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.1/ratings.parquet")
     est = rc.approx_distinct_users(df).collect()[0][0]

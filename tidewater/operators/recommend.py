@@ -8,8 +8,11 @@ always lands on the same side (no train/test leakage through duplicates).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +23,11 @@ from tidewater.session import ensure_checkpoint_dir
 RATING_COLUMNS = ("user_id", "movie_id", "rating", "ts")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
+# People and films whose scores are in memory at once, and films scored first.
+_PEOPLE_AT_ONCE, _FILMS_AT_ONCE, _FIRST_FILMS = 512, 4096, 256
+_NOTHING_FOUND = pa.table({"user_id": pa.array([], pa.int32()), "movie_id": pa.array([], pa.int32()),
+                           "prediction": pa.array([], pa.float32())})
+
 
 def corpus_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: distinct whole rating rows, distinct raters, catalogue rows.
@@ -122,72 +130,102 @@ def titled_predictions(model: ALSModel, personal: DataFrame, movies: DataFrame)
             .select("movie_id", "title", "rating", "prediction"))
 
 
+def _matrix(factors: pa.ChunkedArray) -> np.ndarray:
+    """One row of numbers for each list; all lists are equally long."""
+    return factors.combine_chunks().flatten().to_numpy().reshape(len(factors), -1)
+
+
+def _best_unseen(people: pa.Table, films: pa.Table, k: int, first_fetch: int, growth: int) -> pa.Table:
+    """The ``k`` best of these films for each of these people, without those they rated.
+
+    Matrix products find the films that may be among the best; only those are scored
+    again, adding in the order of ``predict``, so that both give the same numbers.
+    """
+    if not len(people) or not len(films):
+        return _NOTHING_FOUND
+    order = np.argsort(films["movie_id"].to_numpy())
+    movie_ids = films["movie_id"].to_numpy()[order]
+    film_factors = _matrix(films["factors"])[order]
+    # Twice the most by which two orders of adding can differ, for a person of length 1.
+    doubt = 2 * film_factors.shape[1] * np.finfo(np.float32).eps * np.linalg.norm(film_factors, axis=1).max()
+    found = []
+    for start in range(0, len(people), _PEOPLE_AT_ONCE):
+        some = people.slice(start, _PEOPLE_AT_ONCE).combine_chunks()
+        factors = _matrix(some["factors"])
+        # Where the films that each person rated stand among these, in film order.
+        seen = some["seen"].combine_chunks()
+        rater, rated = seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()
+        offered = np.isin(rated, movie_ids)
+        rater, place = rater[offered], np.searchsorted(movie_ids, rated[offered])
+        by_place = np.argsort(place)
+        rater, place = rater[by_place], place[by_place]
+        who, which, score = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32)
+        floor = np.full(len(some), -np.inf, np.float32)
+        slack = doubt * np.linalg.norm(factors, axis=1)
+        low, width = 0, first_fetch
+        while low < len(movie_ids):
+            high = low + width
+            scores = factors @ film_factors[low:high].T
+            here = slice(*np.searchsorted(place, (low, min(high, len(movie_ids)))))
+            scores[rater[here], place[here] - low] = -np.inf
+            bar = (floor - slack).astype(np.float32)
+            ahead = np.flatnonzero(scores.max(axis=1) > bar)
+            rows, columns = np.divmod(np.flatnonzero(scores[ahead] > bar[ahead, None]), scores.shape[1])
+            rows = ahead[rows]
+            who, which = np.append(who, rows), np.append(which, columns + low)
+            score = np.append(score, (factors[rows] * film_factors[columns + low]).cumsum(axis=1)[:, -1])
+            best = np.lexsort((which, -score, who))
+            rank = np.arange(len(best)) - np.searchsorted(who[best], who[best])
+            best, rank = best[rank < k], rank[rank < k]
+            who, which, score = who[best], which[best], score[best]
+            floor[who[rank == k - 1]] = score[rank == k - 1]
+            low, width = high, min(width * growth, _FILMS_AT_ONCE)
+        found.append(pa.table({"user_id": some["user_id"].to_numpy()[who], "movie_id": movie_ids[which],
+                               "prediction": score}))
+    return pa.concat_tables(found)
+
+
 def top_unseen(model: ALSModel, corpus: DataFrame, movies: DataFrame, k: int = 10,
                first_fetch: int | None = None, growth: int = 4,
-               coverage: float = 0.9) -> DataFrame:
+               people_per_task: int = 50_000, films_per_task: int = 200_000) -> DataFrame:
     """For every user, the ``k`` best-scored catalogue films they never rated:
     ``(user_id, rank, movie_id, prediction)``, ties by movie id.
 
-    Exact without scoring every user-film pair as rows: each user's top
-    ``fetch`` films come from the model's blocked top-k; a user is finished
-    when ``k`` unseen catalogue films are among them and the k-th is scored
-    strictly above the lowest fetched score (so no tied film was cut off), or
-    when every film was fetched.  Unfinished users (heavy raters) are fetched
-    again with ``fetch * growth`` until all are finished.  The first fetch is
-    ``k`` plus the ``coverage`` quantile of films rated per user, so most users
-    finish in the first round.
+    Exact without scored pairs ever leaving a task: people and films are dealt
+    into groups of bounded size, every group of people meets every group of films,
+    and only each person's ``k`` best unseen films of a group are passed on.
+    Within a task the first ``first_fetch`` films are scored, then ``growth`` times
+    as many at each step, so that most films are compared with a good k-th best.
     """
-    spark = corpus.sparkSession
-    ensure_checkpoint_dir(spark)
-    rated = corpus.select("user_id", "movie_id").distinct().checkpoint()
-    known = model.itemFactors.select(F.col("id").cast("bigint").alias("movie_id"))
-    candidates = movies.select("movie_id").join(known, "movie_id", "left_semi")
-    n_films = known.count()
-    per_user = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    if first_fetch is None:
-        quantile = per_user.agg(F.percentile_approx("n", coverage)).collect()[0][0] or 0
-        first_fetch = k + int(quantile)
-    fetch = min(max(first_fetch, k + 1), max(n_films, 1))
-    pending = per_user.select(F.col("user_id").cast("int").alias("user_id"))
-    rank_window = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(),
-                                                        F.col("movie_id").asc())
-    finished: list[DataFrame] = []
-    rated_pending = rated
-    while True:
-        fetched = (model.recommendForUserSubset(pending, fetch)
-                   .select(F.col("user_id").cast("bigint").alias("user_id"),
-                           F.explode("recommendations").alias("r"))
-                   .select("user_id", F.col("r.movie_id").cast("bigint").alias("movie_id"),
-                           F.col("r.rating").alias("prediction"))
-                   .checkpoint())
-        bounds = fetched.groupBy("user_id").agg(F.min("prediction").alias("floor"))
-        ranked = (fetched.join(rated_pending, ["user_id", "movie_id"], "left_anti")
-                  .join(candidates, "movie_id", "left_semi")
-                  .withColumn("rank", F.row_number().over(rank_window))
-                  .where(F.col("rank") <= k))
-        kth = ranked.groupBy("user_id").agg(F.count(F.lit(1)).alias("found"),
-                                            F.min("prediction").alias("kth"))
-        complete = (F.lit(fetch >= n_films)
-                    | ((F.coalesce("found", F.lit(0)) >= k) & (F.col("kth") > F.col("floor"))))
-        status = bounds.join(kth, "user_id", "left").select("user_id", complete.alias("complete"))
-        annotated = status.join(ranked, "user_id", "left").checkpoint()
-        finished.append(annotated.where(F.col("complete") & F.col("movie_id").isNotNull())
-                        .select("user_id", F.col("rank").cast("int").alias("rank"),
-                                "movie_id", "prediction"))
-        if fetch >= n_films:
-            break
-        pending = (annotated.where(~F.col("complete"))
-                   .select(F.col("user_id").cast("int").alias("user_id")).distinct())
-        if pending.limit(1).count() == 0:
-            break
-        # later rounds only need the rated pairs of the (few) unfinished users
-        rated_pending = rated.join(pending.select(
-            F.col("user_id").cast("bigint").alias("user_id")), "user_id", "left_semi")
-        fetch = min(fetch * growth, n_films)
-    out = finished[0]
-    for part in finished[1:]:
-        out = out.unionByName(part)
-    return out
+    parallelism = corpus.sparkSession.sparkContext.defaultParallelism
+    crowds = max(math.ceil(model.userFactors.count() / people_per_task), 2 * parallelism)
+    shelves = max(math.ceil(model.itemFactors.count() / films_per_task), 1)
+    crowd = F.pmod(F.xxhash64("user_id"), F.lit(crowds)).cast("int").alias("crowd")
+    shelf = F.pmod(F.xxhash64("movie_id"), F.lit(shelves)).cast("int").alias("shelf")
+
+    def every(groups: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+
+    ids = corpus.select(F.col("user_id").cast("int"), F.col("movie_id").cast("int"))
+    seen = (ids.select("user_id", "movie_id", shelf).groupBy("user_id", "shelf")
+            .agg(F.collect_set("movie_id").alias("seen")))
+    factors = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("factors"))
+    people = (factors.join(ids, "user_id", "left_semi").select("*", every(shelves).alias("shelf"))
+              .join(seen, ["user_id", "shelf"], "left")
+              .select(crowd, "shelf", "user_id", "factors", F.coalesce("seen", F.array().cast("array<int>")).alias("seen")))
+    films = (model.itemFactors.select(F.col("id").alias("movie_id"), F.col("features").alias("factors"))
+             .join(movies.select("movie_id"), "movie_id", "left_semi")
+             .select(every(crowds).alias("crowd"), shelf, "movie_id", "factors"))
+
+    def best(some_people: pa.Table, some_films: pa.Table) -> pa.Table:
+        return _best_unseen(some_people, some_films, k, first_fetch or _FIRST_FILMS, growth)
+
+    found = (people.groupBy("crowd", "shelf").cogroup(films.groupBy("crowd", "shelf"))
+             .applyInArrow(best, "user_id int, movie_id int, prediction float"))
+    order = Window.partitionBy("user_id").orderBy(F.col("prediction").desc(), F.col("movie_id").asc())
+    return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(F.col("user_id").cast("bigint").alias("user_id"), "rank",
+                    F.col("movie_id").cast("bigint").alias("movie_id"), "prediction"))
 
 
 def approx_distinct_users(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
