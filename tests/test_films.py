@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from tidewater.operators import newcomers as nc
 from tidewater.operators.backtest import backtest
 from tidewater.operators.recommend import fit_ratings_model
 from tidewater.plans import films
+from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.schemas import MOVIES, RATINGS
 
 
@@ -100,3 +102,12 @@ def test_backtest_shows_nothing_from_the_future(spark):
     rows = {r.method: tuple(r)[1:] for r in backtest(spark.createDataFrame(past + later, RATINGS), 2).collect()}
     assert rows["popular"] == rows["model"] == (1, 1, 1, 1.0)
     assert {tuple(r)[1:] for r in backtest(spark.createDataFrame([], RATINGS)).collect()} == {(0, 0, 0, None)}
+
+
+def test_backtest_stores_only_what_people_later_liked(spark, small_dir):
+    """What people liked and the factors that the fit stores, but no films to choose from for every person."""
+    ensure_checkpoint_dir(spark)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    assert films.recommendation_backtest_report(spark, small_dir).count() == 2
+    assert len([name for name in set(os.listdir(folder)) - before if name.startswith("rdd-")]) == 2
