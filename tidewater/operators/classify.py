@@ -8,6 +8,7 @@ aggregation per iteration, input persisted for the iterations).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
@@ -26,6 +27,9 @@ from tidewater.operators.partitioning import dealt_by_key
 from tidewater.operators.split import hash_split, unit_hash
 from tidewater.session import new_work_dir
 
+# Rows that one task of a small model's fit takes at a time.
+_ROWS_A_TASK = 200_000
+
 
 def assemble_features(df: DataFrame, cols: Sequence[str], output: str = "features") -> DataFrame:
     """Append a vector of ``cols`` as doubles, in order, with no scaling or imputing."""
@@ -114,8 +118,10 @@ def select_classifier(df: DataFrame, key: str, feature_cols: Sequence[str], labe
     labelled = assemble_features(index_labels(df, label_source), feature_cols)
     split = hash_split(labelled.select(key, "features", "label"), [key], weights, seed)
     fold = F.floor(unit_hash([key], seed + 1) * folds).cast("int")
-    train = dealt_by_key(split.where(F.col("part") == "train").withColumn("fold", fold), key).persist()
-    test = split.where(F.col("part") == "test").persist()
+    # Every step of every fit starts a task for each part, so parts follow the rows.
+    parts = math.ceil(df.count() / _ROWS_A_TASK) or 1
+    train = split.where(F.col("part") == "train").withColumn("fold", fold).repartition(parts, key).persist()
+    test = split.where(F.col("part") == "test").repartition(parts, key).persist()
     classifier = _classifier(max_iter)
     grid = ParamGridBuilder().addGrid(classifier.regParam, penalties).addGrid(classifier.elasticNetParam, mixings).build()
     # Every distinct probability is a step of the curve, so ties count half.
