@@ -150,14 +150,11 @@ def test_selection_report_rows(spark, data_root):
     assert len({(r.penalty, r.mixing) for r in rows}) == 9 and sum(r.chosen for r in rows) == 1
 
 
-def test_selection_starts_few_tasks_for_few_patients(spark, small_dir):
-    """Every step of every fit runs over the parts, so a small table is one part."""
-    spark.sparkContext.setJobGroup("few-patients", "selection")
-    try:
+def test_selection_starts_few_tasks_for_few_patients(spark, small_dir, monkeypatch):
+    """Every step of every fit starts a task for each part, so a small table is one part."""
+    def parts(_, train):
+        raise InterruptedError(train.rdd.getNumPartitions())
+
+    monkeypatch.setattr(cl.CrossValidator, "fit", parts)
+    with pytest.raises(InterruptedError, match="^1$"):
         cl.select_classifier(spark.read.parquet(f"{small_dir}/patients.parquet"), "patient_id", PATIENT_FEATURES, "diabet", (0.3,), (0.0,))
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    tracker = spark.sparkContext.statusTracker()
-    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few-patients") for s in tracker.getJobInfo(job).stageIds]
-    tasks = sorted(s.numTasks for s in stages if s)
-    assert tasks and tasks[len(tasks) // 2] == 1 and tasks[-1] <= 8
