@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators.partitioning import rows_with
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import table_path
 from tidewater.streaming.state import state_on_disk
@@ -72,10 +73,14 @@ def exact_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256,
     known_texts(spark, f"{work}/state").write.parquet(f"{work}/known")
     known = spark.read.parquet(f"{work}/known")
 
+    # A short hash stands for the digest here; a text too many does no harm.
+    def mark(digest: str) -> Column:
+        return F.xxhash64(digest).alias("mark")
+
+    (rows_with(texts.select("digest", "text", mark("digest")), known.where("copies > 1").select(mark("digest")), f"{work}/repeated")
+     .select("digest", "text").write.parquet(f"{work}/hits"))
     # Every task first drops the equal texts it reads, so many copies of one text
     # never meet in one place.
-    (texts.join(known.where("copies > 1"), "digest", "left_semi").select("digest", "text")
-     .write.parquet(f"{work}/hits"))
     (spark.read.parquet(f"{work}/hits").distinct().groupBy("digest").count().where("count > 1").select("digest")
      .write.parquet(f"{work}/clashes"))
     clashes = spark.read.parquet(f"{work}/clashes")

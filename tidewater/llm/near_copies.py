@@ -22,6 +22,7 @@ from pyspark.sql.window import Window
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.words import fold_case, shingle_hashes, text_bytes, texts_by_size, word_hashes
+from tidewater.operators.partitioning import rows_with
 from tidewater.session import new_work_dir
 from tidewater.sources.tables import table_path
 
@@ -158,8 +159,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("family", "class_id", "own", F.least("own", "other").alias("low"),
                         F.greatest("own", "other").alias("high")))
-    members = together.select("class_id").distinct()
-    texts = docs.select("doc_id", "text").join(members, docs["doc_id"] == members["class_id"]).select("class_id", "text")
+    texts = rows_with(docs.select(F.col("doc_id").alias("class_id"), "text"), together.select("class_id"), f"{work}/members")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, sets in _sets(batches):

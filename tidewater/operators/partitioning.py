@@ -16,3 +16,13 @@ def dealt_by_key(df: DataFrame, key: str) -> DataFrame:
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     others = [c for c, kind in df.dtypes if c != key and kind == "string"]
     return df.repartition(partitions, key).sortWithinPartitions(key, *others)
+
+
+def rows_with(df: DataFrame, keys: DataFrame, path: str) -> DataFrame:
+    """Rows of ``df`` whose values in the columns of ``keys`` occur there.
+
+    The keys are stored at ``path`` first: Spark then knows how few they are and
+    sends them to the rows, instead of moving long rows to meet them.
+    """
+    keys.distinct().write.parquet(path)
+    return df.join(df.sparkSession.read.parquet(path), keys.columns, "left_semi")
