op5_compression_toxicity: compress only windows that may be toxic

Symptom: Scoring a GB of documents took 844 CPU seconds, 765 of them in Python.
Evidence: Most of that time went into compressing every window twice, though on 1,500 documents only 2 % of the letter windows and 3 % of the word windows share five bytes, the shortest match, with the toxic dictionary.
Fix: Windows that share no five bytes with the toxic dictionary are no longer compressed, since they get no shorter with it; scores stay the same.
Effect: at 0.6 GB of input CPU 677 -> 405 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4945 -> 2686 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.20 -> 18.20 GB, longest task 112 -> 60 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 284 -> 220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -34,6 +34,7 @@ TOXIC_TEXTS, ORDINARY_TEXTS, LONGEST_SAMPLE = 2000, 4000, 100_000
 
 WINDOW = 64
 _GRAM = 5  # bytes; also the shortest match the compressor may use
+_BLOCK_BYTES = 1 << 16  # of a text that is searched at once
 
 # A gram belongs to toxic texts if it is in so large a share of them and so many
 # times more often than in ordinary texts; a phrase if in so large a share.
@@ -147,8 +148,18 @@ class Model(NamedTuple):
     weights: tuple[float, ...]
 
 
+def _pairs(data: bytes) -> np.ndarray:
+    """Each byte and the next one as one number."""
+    codes = np.frombuffer(data, np.uint8).astype(np.intp)
+    return codes[:-1] * 256 + codes[1:]
+
+
 class Savings:
-    """How much shorter windows get with the toxic dictionary."""
+    """How much shorter windows get with the toxic dictionary.
+
+    Only windows that hold ``_GRAM`` bytes of that dictionary are compressed: the
+    compressor looks up nothing shorter, so it treats the others the same without it.
+    """
 
     def __init__(self, dictionaries: Dictionaries, window: int, step: int):
         settings = zstandard.ZstdCompressionParameters(
@@ -159,14 +170,38 @@ class Savings:
             zstandard.ZstdCompressor(compression_params=settings, dict_data=zstandard.ZstdCompressionDict(
                 content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if len(content) >= 8 else None)
             for content in (dictionaries.ordinary, dictionaries.toxic + dictionaries.ordinary))
+        # With too little ordinary text for a dictionary, any window may differ.
+        self._every_window = len(dictionaries.ordinary) < 8 and len(dictionaries.toxic) > 0
+        # A match may run on from the toxic dictionary into the ordinary one behind it.
+        toxic = dictionaries.toxic + dictionaries.ordinary[:_GRAM - 1]
+        self._grams = {toxic[i: i + _GRAM] for i in range(len(toxic) - _GRAM + 1)}
+        self._begins, self._ends = np.zeros((2, 1 << 16), bool)
+        for gram in self._grams:
+            self._begins[_pairs(gram[:2])] = self._ends[_pairs(gram[-2:])] = True
+
+    def _toxic_places(self, data: bytes) -> Iterator[int]:
+        """Where ``data`` holds ``_GRAM`` bytes of the toxic dictionary."""
+        for block in range(0, len(data), _BLOCK_BYTES):
+            part = data[block: block + _BLOCK_BYTES + _GRAM - 1]
+            pairs = _pairs(part)
+            likely = self._begins[pairs[:2 - _GRAM]] & self._ends[pairs[_GRAM - 2:]]
+            yield from (block + i for i in np.flatnonzero(likely).tolist() if part[i: i + _GRAM] in self._grams)
+
+    def _windows(self, data: bytes, count: int) -> Iterable[int]:
+        """Numbers of the windows that may get shorter, of ``count`` in all."""
+        if self._every_window:
+            return range(count)
+        return {number for place in self._toxic_places(data)
+                for number in range(max(0, -((self._window - _GRAM - place) // self._step)),
+                                    min(count, place // self._step + 1))}
 
     def largest(self, data: bytes) -> tuple[int, int, int]:
         """The two largest savings in bytes, and the number of windows."""
-        first = second = count = 0
-        for start in range(0, max(1, len(data) - self._window + self._step), self._step):
-            window = data[start: start + self._window]
+        first = second = 0
+        count = max(1, math.ceil((len(data) - self._window) / self._step) + 1)
+        for number in self._windows(data, count):
+            window = data[number * self._step: number * self._step + self._window]
             saved = len(self._ordinary.compress(window)) - len(self._both.compress(window))
-            count += 1
             if saved > second:
                 first, second = max(first, saved), min(first, saved)
         return first, second, count
