@@ -87,3 +87,20 @@ def test_offers_are_what_the_basket_lacks(spark):
     got = {(r.invoice_no, r.stock_code, round(r.confidence, 6))
            for r in mb.basket_offers(mb.mine_itemsets(spark, baskets_, 0.4), baskets_).collect()}
     assert got == {("3", "c", 0.666667), ("4", "a", 0.666667), ("4", "b", 0.666667)}
+
+
+def test_offers_do_not_move_baskets_once_per_item(spark):
+    baskets_ = mb.build_baskets(_lines(spark, {"1": "abc", "2": "abc", "3": "ab", "4": "c", "5": "d"}))
+    offers = mb.basket_offers(mb.mine_itemsets(spark, baskets_, 0.4), baskets_)
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_offers_for_odd_baskets(spark):
+    mining = mb.mine_itemsets(spark, mb.build_baskets(_lines(spark, {"1": "abc", "2": "abc", "3": "ab"})), 0.4)
+    odd = spark.createDataFrame([("1", None), ("2", []), ("3", ["a", None]), ("4", ["x"]), (None, ["a", "b"]), ("5", ["b"]), ("5", ["c", "a"])],
+                                "invoice_no string, items array<string>")
+    got = {(r.invoice_no, r.stock_code, round(r.confidence, 6)) for r in mb.basket_offers(mining, odd).collect()}
+    assert got == {(None, "c", 0.666667), ("5", "a", 1.0), ("5", "b", 1.0), ("5", "c", 0.666667)}
+    none = mb.mine_itemsets(spark, mb.build_baskets(_lines(spark, {"1": "a", "2": "b"})), 0.9)
+    assert mb.basket_offers(none, odd).collect() == []

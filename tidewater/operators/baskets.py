basket_offers: match rules without moving every basket once per item

Symptom: On ten times the invoice lines of sf0.1 the offers took 4,622 JVM CPU seconds a GB and shuffled 71 MB.
Evidence: The slowest stage joined rules with baskets: 25 of the CPU seconds, 44 MB read. Each basket had been shuffled once for every item it holds, and every rule and basket that met built two hash sets to compare them.
Fix: The rules are stored first, so Spark knows how few they are and broadcasts them to the baskets where these already are; a rule is given up at the first item that the basket lacks.
Effect: at 1 GB of input CPU 942 -> 754 s, shuffle 1.07 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 3758 -> 2801 s, shuffle 6.31 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.80 GB, longest task 51 -> 70 s, peak JVM execution memory of a task 201 -> 235 MB; with hot keys, at 1 GB of input CPU 881 -> 692 s, shuffle 0.85 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.records import bracket_label
-from tidewater.session import ensure_checkpoint_dir
+from tidewater.session import ensure_checkpoint_dir, new_work_dir
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:
@@ -125,14 +125,19 @@ def basket_offers(mining: BasketMining, baskets: DataFrame, min_confidence: floa
     ``(invoice_no, stock_code, confidence)``, with the best rule's confidence.
 
     A rule meets only the baskets that hold the rarest item of its antecedent,
-    which are then checked for the other items.
+    which are then checked for the other items.  The rules are stored first: Spark
+    then knows how few they are and sends them to the baskets, instead of moving
+    every basket once per item to meet them.
     """
     rules = association_rules(mining, min_confidence).select("antecedent", "consequent", "confidence")
     singles = mining.itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
     keyed = (rules.withColumn("item", F.explode("antecedent")).join(singles, "item")
              .groupBy("antecedent", "consequent", "confidence").agg(F.min_by("item", "freq").alias("item")))
-    applies = ((F.size(F.array_except("antecedent", "items")) == 0)
-               & ~F.array_contains("items", F.col("consequent")))
+    path = new_work_dir(baskets.sparkSession, "basket-rules")
+    keyed.write.parquet(path)
+    keyed = baskets.sparkSession.read.parquet(path)
+    applies = (~F.array_contains("items", F.col("consequent"))
+               & F.forall("antecedent", lambda item: F.array_contains("items", item)))
     return (baskets.withColumn("item", F.explode("items")).join(keyed, "item").where(applies)
             .groupBy("invoice_no", F.col("consequent").alias("stock_code"))
             .agg(F.max("confidence").alias("confidence")))
